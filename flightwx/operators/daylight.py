@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightwx.functions.solar import J2000_TO_2018, days_since_j2000, is_light
-from flightwx.session import broadcast_if_small
+from flightwx.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 DAY, SUNSET, NIGHT = 0, 1, 2
 
@@ -67,12 +67,8 @@ def calendar_intervals(calendar: DataFrame) -> DataFrame:
     One row per station, day of 2018 and interval touching it: a few rows per
     station-day, bounded by the number of stations, whatever the archive size.
     """
-    one_year = F.make_interval(F.lit(1))
-    events = (
-        calendar.select("icao", "time", "twil")
-        .unionByName(calendar.select("icao", (F.col("time") - one_year).alias("time"), "twil"))
-        .unionByName(calendar.select("icao", (F.col("time") + one_year).alias("time"), "twil"))
-    )
+    shifted = calendar.select("icao", "time", "twil", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_y"))
+    events = shifted.select("icao", F.timestamp_add("YEAR", F.col("_y"), F.col("time")).alias("time"), "twil")
     year_start = F.lit(f"{CALENDAR_YEAR}-01-01").cast("date")
     year_end = F.lit(f"{CALENDAR_YEAR}-12-31").cast("date")
     spans = events.withColumn("next", F.lead("time").over(Window.partitionBy("icao").orderBy("time"))).filter(
@@ -101,13 +97,25 @@ def calendar_moment(time):
     )
 
 
-def with_time_of_day(obs: DataFrame, calendar: DataFrame) -> DataFrame:
+# The sun crosses a fixed altitude at most twice a day, so at most three
+# transition intervals touch any calendar day of a station.
+INTERVALS_PER_STATION_DAY = 3
+
+
+def with_time_of_day(obs: DataFrame, calendar: DataFrame, station_count: int | None = None) -> DataFrame:
     """Add ``time_of_day`` from the twilight calendar: 2 night, 1 sunset, 0 day, NULL without a calendar.
 
     An interval (as-of) join: each observation meets only the few intervals of
-    its station and calendar day, so no per-station sort of the archive.
+    its station and calendar day, so no per-station sort of the archive. The
+    interval table is one year per station whatever the archive's size; with
+    ``station_count`` its size is bounded without computing it, and it is
+    broadcast when that bound is small enough.
     """
-    intervals = broadcast_if_small(calendar_intervals(calendar))
+    intervals = calendar_intervals(calendar)
+    if station_count is None:
+        intervals = broadcast_if_small(intervals)
+    elif station_count * (CALENDAR_DAYS + 1) * INTERVALS_PER_STATION_DAY <= BROADCAST_MAX_ROWS:
+        intervals = F.broadcast(intervals)
     keyed = obs.withColumn("_m", calendar_moment(F.col("time"))).withColumn("_day", F.col("_m").cast("date"))
     joined = keyed.join(
         intervals.withColumnRenamed("icao", "_cal_icao").withColumnRenamed("day", "_cal_day"),
