@@ -537,7 +537,7 @@ def report_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from flightwx.streaming.ingest import ingest_observation_stream
 
     out = run_folder(spark, "report_stream_ingest")
-    return ingest_observation_stream(spark, f"{folder.rstrip('/')}/metar_raw.parquet", ArchiveTables(spark, folder).stations, out)
+    return ingest_observation_stream(spark, folder, ArchiveTables(spark, folder).stations, out, pattern="metar_raw.parquet")
 
 
 def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,7 +545,7 @@ def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from flightwx.streaming.ingest import ingest_forecast_stream
 
     out = run_folder(spark, "forecast_stream_ingest")
-    return ingest_forecast_stream(spark, f"{folder.rstrip('/')}/taf_raw.parquet", out)
+    return ingest_forecast_stream(spark, folder, out, pattern="taf_raw.parquet")
 
 
 # ---- reference SQL ---------------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.operators import audit, cascade, daylight, decode, forecast, ifr, labels, reports, sectors, weather
+from flightwx.session import checkpoint_root, run_folder, stored_once
 from flightwx.sources.archive import ArchiveTables
 from flightwx.sources.config import (
     clean_sectors,
@@ -35,10 +36,28 @@ class WeatherStages:
     Parquet table each.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
         self.spark = spark
         self.folder = folder
         self.tables = ArchiveTables(spark, folder)
+        self.materialize = materialize
+
+    @cached_property
+    def _store_root(self) -> str:
+        return run_folder(self.spark, "stages")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once to the shared checkpoint folder and read back, cutting its lineage.
+
+        Stages that many later stages read (the weather table, sector
+        decisions, criteria) are stored so that one job's plan never
+        recomputes decoding, forecasts and daylight for each consumer.
+        """
+        if not self.materialize:
+            return df
+        path = f"{self._store_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ---- configuration -------------------------------------------------
 
@@ -74,7 +93,15 @@ class WeatherStages:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return daylight.twilight_calendar(self.tables.stations)
+        """The twilight calendar, stored once per set of station positions and reused by later runs."""
+        stations = self.tables.stations
+        if not self.materialize:
+            return daylight.twilight_calendar(stations)
+        key = stations.select(
+            F.coalesce(F.bit_xor(F.xxhash64("icao", "lat", "lon")), F.lit(0)).alias("h"), F.count(F.lit(1)).alias("n")
+        ).first()
+        path = f"{checkpoint_root(self.spark)}/flightwx/calendar/{daylight.CALENDAR_VERSION}-{key.n}-{key.h & 0xFFFFFFFFFFFFFFFF:016x}"
+        return stored_once(self.spark, path, lambda: daylight.twilight_calendar(stations))
 
     @cached_property
     def latest_observations(self) -> DataFrame:
@@ -113,7 +140,7 @@ class WeatherStages:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return weather.weather_join(self.observations, self.worst_case)
+        return self._stored("weather", weather.weather_join(self.observations, self.worst_case))
 
     @cached_property
     def station_flags(self) -> DataFrame:
@@ -127,11 +154,13 @@ class WeatherStages:
 
     @cached_property
     def sector_vfr(self) -> DataFrame:
-        return sectors.sector_vfr(self.station_flags, self.roles, self.rules)
+        return self._stored("sector_vfr", sectors.sector_vfr(self.station_flags, self.roles, self.rules))
 
     @cached_property
     def sector_vfr_observed(self) -> DataFrame:
-        return sectors.sector_vfr_observed(self.station_flags, self.roles, self.rules)
+        return self._stored(
+            "sector_vfr_observed", sectors.sector_vfr_observed(self.station_flags, self.roles, self.rules)
+        )
 
     @cached_property
     def sector_vfr_three_state(self) -> DataFrame:
@@ -177,7 +206,7 @@ class WeatherStages:
 
     @cached_property
     def all_criteria(self) -> DataFrame:
-        return ifr.all_criteria(self.ifr_criteria, self.non_ifr_criteria)
+        return self._stored("criteria", ifr.all_criteria(self.ifr_criteria, self.non_ifr_criteria))
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -44,6 +44,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """The Parquet table at ``path``, written from ``build()`` first if no complete copy exists.
+
+    For derived tables that depend only on a content fingerprint in ``path``
+    (so any complete copy is the right one); a copy interrupted before its
+    ``_SUCCESS`` marker is rewritten.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast join only after proving the side is small.
 

@@ -74,7 +74,6 @@ def scan_reports(
             "ttime",
             "content",
         )
-        lines = lines.filter(F.col("kind") == kind)
         if stations is not None:
             lines = lines.filter(F.col("icao").isin(stations))
         if years is not None:

@@ -11,7 +11,6 @@ later replaces the earlier row rather than adding one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightwx.operators import daylight, decode, forecast
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS
@@ -19,9 +18,14 @@ from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS
 RAW_SCHEMA = "file_name string, line_no bigint, ttime string, content string"
 
 
-def raw_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw archive lines from Parquet files arriving at ``source`` (a folder or one file)."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+def raw_line_stream(
+    spark: SparkSession, source: str, pattern: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw archive lines from Parquet files named like ``pattern`` arriving in the folder ``source``.
+
+    Files are taken oldest first, so lines arrive in the order their files were written.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -31,10 +35,9 @@ def _write_batch(batch: DataFrame, batch_id: int, out: str, kind: str) -> None:
     """Store one micro-batch: its rejects and its readable lines, each under the batch id."""
     reasons = decode.decode_rejects(batch).select("kind", "file_name", "seq", "ttime", "content", "reason")
     reasons.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
-    lines = batch.select(
-        "file_name", "line_no", "ttime", "content", F.lit(batch_id).cast("bigint").alias("batch")
+    batch.select("file_name", "line_no", "ttime", "content").write.mode("overwrite").parquet(
+        f"{out}/lines/batch={batch_id}"
     )
-    lines.write.mode("overwrite").parquet(f"{out}/lines/batch={batch_id}")
 
 
 def _run(stream: DataFrame, out: str, kind: str) -> None:
@@ -49,7 +52,7 @@ def _run(stream: DataFrame, out: str, kind: str) -> None:
 
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     """Every line ingested so far (a replayed batch counted once)."""
-    return spark.read.schema(f"{RAW_SCHEMA}, batch bigint").parquet(f"{out}/lines").drop("batch")
+    return spark.read.parquet(f"{out}/lines").select("file_name", "line_no", "ttime", "content")
 
 
 def observation_table(spark: SparkSession, out: str, stations: DataFrame) -> DataFrame:
@@ -73,17 +76,24 @@ def forecast_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ingest_observation_stream(
-    spark: SparkSession, source: str, stations: DataFrame, out: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    stations: DataFrame,
+    out: str,
+    pattern: str = "*",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ingest observation lines arriving at ``source`` into ``out`` and return the current table.
+    """Ingest observation lines arriving in the folder ``source`` into ``out`` and return the current table.
 
     Stopping and rerunning with the same ``out`` resumes from the checkpoint.
     """
-    _run(raw_line_stream(spark, source, max_files_per_trigger), out, "METAR")
+    _run(raw_line_stream(spark, source, pattern, max_files_per_trigger), out, "METAR")
     return observation_table(spark, out, stations)
 
 
-def ingest_forecast_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest forecast lines arriving at ``source`` into ``out`` and return the current forecast table."""
-    _run(raw_line_stream(spark, source, max_files_per_trigger), out, "TAF")
+def ingest_forecast_stream(
+    spark: SparkSession, source: str, out: str, pattern: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Ingest forecast lines arriving in the folder ``source`` into ``out`` and return the current forecast table."""
+    _run(raw_line_stream(spark, source, pattern, max_files_per_trigger), out, "TAF")
     return forecast_table(spark, out)
