@@ -332,6 +332,11 @@ def ifr3_report(spark: SparkSession, folder: str) -> DataFrame:
     return _stages(spark, folder).ifr3_report
 
 
+def availability_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sector with a ``MM_HH`` column of VFR_OK for every month and hour (NULL where no data)."""
+    return reports.availability_matrix(_stages(spark, folder).vfr_report)
+
+
 def combine_scenarios_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The seven scenario reports stacked on sixteen classes."""
     return _stages(spark, folder).combined_wide
