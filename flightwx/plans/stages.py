@@ -89,7 +89,7 @@ class WeatherStages:
 
     @cached_property
     def decoded_observations(self) -> DataFrame:
-        return decode.decode_observations(self.tables.metar_raw)
+        return decode.decode_observations(self.tables.spread("metar_raw"))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -105,7 +105,7 @@ class WeatherStages:
 
     @cached_property
     def latest_observations(self) -> DataFrame:
-        return decode.observations(self.tables.metar_raw)
+        return decode.observations(self.tables.spread("metar_raw"))
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -121,7 +121,7 @@ class WeatherStages:
 
     @cached_property
     def latest_forecast(self) -> DataFrame:
-        return forecast.latest_forecast(self.tables.taf_raw)
+        return forecast.latest_forecast(self.tables.spread("taf_raw"))
 
     @cached_property
     def forecast_grid(self) -> DataFrame:

@@ -25,6 +25,21 @@ class ArchiveTables:
             self._frames[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
+    def spread(self, name: str) -> DataFrame:
+        """Archive lines of ``name`` spread over at least the session's default parallelism.
+
+        A large archive arrives in many files and row groups and is read by
+        many tasks already; then this changes nothing. A table stored as a
+        few large row groups would be decoded by a few tasks, so it is first
+        hash-partitioned on (file_name, line_no), an even and deterministic
+        spread.
+        """
+        df = self.table(name)
+        want = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= want:
+            return df
+        return df.repartition(want, "file_name", "line_no")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return self.table(name)
