@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.operators import audit, cascade, daylight, decode, forecast, ifr, labels, reports, sectors, weather
-from flightwx.session import checkpoint_root, run_folder, stored_once
+from flightwx.session import checkpoint_root, input_fingerprint, run_folder, stored_once
 from flightwx.sources.archive import ArchiveTables
 from flightwx.sources.config import (
     clean_sectors,
@@ -25,6 +25,9 @@ from flightwx.sources.config import (
     sector_stations,
 )
 
+# Bumped whenever decoding, daylight or forecast rules change, so stored weather tables are rebuilt.
+WEATHER_VERSION = "w1"
+
 OBSERVATION_TABLE_COLUMNS = ["icao", "time", "temp", "vis", "rvr", "ceil", "base", "time_of_day", "metar_msg"]
 
 
@@ -140,7 +143,22 @@ class WeatherStages:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return self._stored("weather", weather.weather_join(self.observations, self.worst_case))
+        """The weather table, stored once per version of the archive and station files.
+
+        Later jobs over the same archive read the stored table instead of
+        decoding again, as a loader that builds the tables once and reports
+        that read them would; a changed input file gives a new key and a
+        rebuild.
+        """
+        def build() -> DataFrame:
+            return weather.weather_join(self.observations, self.worst_case)
+
+        if not self.materialize:
+            return build()
+        t = self.tables
+        key = input_fingerprint(t.metar_raw, t.taf_raw, t.stations)
+        path = f"{checkpoint_root(self.spark)}/flightwx/weather/{WEATHER_VERSION}-{key}"
+        return stored_once(self.spark, path, build)
 
     @cached_property
     def station_flags(self) -> DataFrame:

@@ -51,6 +51,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def input_fingerprint(*frames: DataFrame) -> str:
+    """A short hex key of the files behind ``frames``: their paths, sizes and modification times.
+
+    Any new, removed or rewritten input file changes the key. Only file
+    metadata is read, not the data.
+    """
+    import hashlib
+
+    spark = frames[0].sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256()
+    for df in frames:
+        for path in sorted(df.inputFiles()):
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            status = hpath.getFileSystem(conf).getFileStatus(hpath)
+            h.update(f"{path}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return h.hexdigest()[:24]
+
+
 def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
     """The Parquet table at ``path``, written from ``build()`` first if no complete copy exists.
 
