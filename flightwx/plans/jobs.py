@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightwx.operators import audit, decode, forecast, reports, weather
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS, WeatherStages
-from flightwx.session import run_folder
+from flightwx.session import broadcast_if_small, run_folder
 from flightwx.sources import archive, config, store
 from flightwx.sources.archive import ArchiveTables
 
@@ -103,7 +103,7 @@ def sector_config_check(spark: SparkSession, folder: str) -> DataFrame:
     taf = decode.decode_forecasts(s.tables.taf_raw).select("icao").distinct().withColumn("has_taf", F.lit(True))
     pos = s.tables.stations.select(F.upper(F.trim("icao")).alias("icao")).distinct().withColumn("has_position", F.lit(True))
     use = s.sector_config.select("sector", "use_taf")
-    rows = s.roles.select("sector", "role", "icao").join(F.broadcast(use), "sector")
+    rows = s.roles.select("sector", "role", "icao").join(broadcast_if_small(use), "sector")
     for flags in (obs, taf, pos):
         rows = rows.join(flags, "icao", "left")
     has = {c: F.coalesce(F.col(c), F.lit(False)) for c in ("has_obs", "has_taf", "has_position")}

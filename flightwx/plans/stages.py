@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.operators import audit, cascade, daylight, decode, forecast, ifr, labels, reports, sectors, weather
-from flightwx.session import checkpoint_root, input_fingerprint, run_folder, stored_once
+from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, run_folder, stored_once
 from flightwx.sources.archive import ArchiveTables
 from flightwx.sources.config import (
     clean_sectors,
@@ -191,7 +191,7 @@ class WeatherStages:
     @cached_property
     def report_decisions(self) -> DataFrame:
         """Each sector's decision rows for reports: forecast-based, or observed for sectors without forecasts."""
-        use = F.broadcast(self.sector_config.select("sector", "use_taf"))
+        use = broadcast_if_small(self.sector_config.select("sector", "use_taf"))
         with_taf = self.sector_vfr.join(use.filter(F.col("use_taf")).select("sector"), "sector", "left_semi")
         without = self.sector_vfr_observed.join(use.filter(~F.col("use_taf")).select("sector"), "sector", "left_semi")
         return with_taf.unionByName(without)
@@ -318,6 +318,6 @@ class WeatherStages:
 
     @cached_property
     def ifr_audit(self) -> DataFrame:
-        ifr_sectors = F.broadcast(self.sector_config.filter(F.col("ifr")).select("sector"))
+        ifr_sectors = broadcast_if_small(self.sector_config.filter(F.col("ifr")).select("sector"))
         labelled = self.labelled.join(ifr_sectors, "sector", "left_semi")
         return audit.ifr_audit(labelled, self.ifr_criteria, self.weather, self.roles)

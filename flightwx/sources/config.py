@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightwx.functions.text import station_code, station_list
+from flightwx.session import broadcast_if_small
 
 # Station roles a sector names, in the order they are listed.
 ROUTE, SCENE, DEP_VFR, DEST_VFR = "route", "scene", "dep_vfr", "dest_vfr"
@@ -86,7 +87,7 @@ def load_dimensions(sectors: DataFrame, stations: DataFrame) -> DataFrame:
     pos = stations.select(
         station_code(F.col("icao")).alias("_first"), F.col("lat").cast("double"), F.col("lon").cast("double")
     )
-    return cleaned.withColumn("_first", F.get(F.col("route"), 0)).join(F.broadcast(pos), "_first", "left").drop(
+    return cleaned.withColumn("_first", F.get(F.col("route"), 0)).join(broadcast_if_small(pos), "_first", "left").drop(
         "_first"
     )
 
