@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.operators import audit, cascade, daylight, decode, forecast, ifr, labels, reports, sectors, weather
-from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, run_folder, stored_once
+from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, stored_once
 from flightwx.sources.archive import ArchiveTables
 from flightwx.sources.config import (
     clean_sectors,
@@ -25,8 +25,8 @@ from flightwx.sources.config import (
     sector_stations,
 )
 
-# Bumped whenever decoding, daylight or forecast rules change, so stored weather tables are rebuilt.
-WEATHER_VERSION = "w1"
+# Bumped whenever a stored stage's rules change, so stored stages are rebuilt.
+STAGES_VERSION = "s1"
 
 OBSERVATION_TABLE_COLUMNS = ["icao", "time", "temp", "vis", "rvr", "ceil", "base", "time_of_day", "metar_msg"]
 
@@ -47,20 +47,24 @@ class WeatherStages:
 
     @cached_property
     def _store_root(self) -> str:
-        return run_folder(self.spark, "stages")
+        """Where this archive's derived tables are kept: one folder per version of every input file."""
+        t = self.tables
+        key = input_fingerprint(t.metar_raw, t.taf_raw, t.stations, t.sectors, t.vfr_rules, t.ifr_rules)
+        return f"{checkpoint_root(self.spark)}/flightwx/stages/{STAGES_VERSION}-{key}"
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` written once to the shared checkpoint folder and read back, cutting its lineage.
+        """``df`` stored once under the shared checkpoint folder and read back, cutting its lineage.
 
         Stages that many later stages read (the weather table, sector
-        decisions, criteria) are stored so that one job's plan never
-        recomputes decoding, forecasts and daylight for each consumer.
+        decisions, criteria) are written once per version of the inputs, so
+        a job never recomputes decoding, forecasts and daylight for each of
+        its consumers, and later jobs over the same inputs read them back.
+        A changed input file gives a new folder; a copy interrupted before
+        its ``_SUCCESS`` marker is rewritten.
         """
         if not self.materialize:
             return df
-        path = f"{self._store_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return stored_once(self.spark, f"{self._store_root}/{name}", lambda: df)
 
     # ---- configuration -------------------------------------------------
 
@@ -143,22 +147,8 @@ class WeatherStages:
 
     @cached_property
     def weather(self) -> DataFrame:
-        """The weather table, stored once per version of the archive and station files.
-
-        Later jobs over the same archive read the stored table instead of
-        decoding again, as a loader that builds the tables once and reports
-        that read them would; a changed input file gives a new key and a
-        rebuild.
-        """
-        def build() -> DataFrame:
-            return weather.weather_join(self.observations, self.worst_case)
-
-        if not self.materialize:
-            return build()
-        t = self.tables
-        key = input_fingerprint(t.metar_raw, t.taf_raw, t.stations)
-        path = f"{checkpoint_root(self.spark)}/flightwx/weather/{WEATHER_VERSION}-{key}"
-        return stored_once(self.spark, path, build)
+        """The weather table: each observation beside the forecast of the same station and time."""
+        return self._stored("weather", weather.weather_join(self.observations, self.worst_case))
 
     @cached_property
     def station_flags(self) -> DataFrame:
