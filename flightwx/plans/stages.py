@@ -52,7 +52,7 @@ class WeatherStages:
         key = input_fingerprint(t.metar_raw, t.taf_raw, t.stations, t.sectors, t.vfr_rules, t.ifr_rules)
         return f"{checkpoint_root(self.spark)}/flightwx/stages/{STAGES_VERSION}-{key}"
 
-    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+    def _stored(self, name: str, build) -> DataFrame:
         """``df`` stored once under the shared checkpoint folder and read back, cutting its lineage.
 
         Stages that many later stages read (the weather table, sector
@@ -63,8 +63,8 @@ class WeatherStages:
         its ``_SUCCESS`` marker is rewritten.
         """
         if not self.materialize:
-            return df
-        return stored_once(self.spark, f"{self._store_root}/{name}", lambda: df)
+            return build()
+        return stored_once(self.spark, f"{self._store_root}/{name}", build)
 
     # ---- configuration -------------------------------------------------
 
@@ -148,7 +148,7 @@ class WeatherStages:
     @cached_property
     def weather(self) -> DataFrame:
         """The weather table: each observation beside the forecast of the same station and time."""
-        return self._stored("weather", weather.weather_join(self.observations, self.worst_case))
+        return self._stored("weather", lambda: weather.weather_join(self.observations, self.worst_case))
 
     @cached_property
     def station_flags(self) -> DataFrame:
@@ -162,12 +162,12 @@ class WeatherStages:
 
     @cached_property
     def sector_vfr(self) -> DataFrame:
-        return self._stored("sector_vfr", sectors.sector_vfr(self.station_flags, self.roles, self.rules))
+        return self._stored("sector_vfr", lambda: sectors.sector_vfr(self.station_flags, self.roles, self.rules))
 
     @cached_property
     def sector_vfr_observed(self) -> DataFrame:
         return self._stored(
-            "sector_vfr_observed", sectors.sector_vfr_observed(self.station_flags, self.roles, self.rules)
+            "sector_vfr_observed", lambda: sectors.sector_vfr_observed(self.station_flags, self.roles, self.rules)
         )
 
     @cached_property
@@ -214,7 +214,7 @@ class WeatherStages:
 
     @cached_property
     def all_criteria(self) -> DataFrame:
-        return self._stored("criteria", ifr.all_criteria(self.ifr_criteria, self.non_ifr_criteria))
+        return self._stored("criteria", lambda: ifr.all_criteria(self.ifr_criteria, self.non_ifr_criteria))
 
     @cached_property
     def labelled(self) -> DataFrame:
