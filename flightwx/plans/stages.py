@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.operators import audit, cascade, daylight, decode, forecast, ifr, labels, reports, sectors, weather
-from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, stored_once
+from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, path_exists, stored_once
 from flightwx.sources.archive import ArchiveTables
 from flightwx.sources.config import (
     clean_sectors,
@@ -117,8 +117,11 @@ class WeatherStages:
     @cached_property
     def observations(self) -> DataFrame:
         """One row per (icao, time), the line latest in file order, with time_of_day."""
-        tagged = daylight.with_time_of_day(self.latest_observations, self.calendar, station_count=self.station_count)
-        return tagged.select(*OBSERVATION_TABLE_COLUMNS)
+        def build() -> DataFrame:
+            tagged = daylight.with_time_of_day(self.latest_observations, self.calendar, station_count=self.station_count)
+            return tagged.select(*OBSERVATION_TABLE_COLUMNS)
+
+        return self._stored("observations", build)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -141,14 +144,28 @@ class WeatherStages:
 
     @cached_property
     def worst_case(self) -> DataFrame:
-        return forecast.worst_case_forecast(self.forecast_ticks)
+        return self._stored("forecasts", lambda: forecast.worst_case_forecast(self.forecast_ticks))
 
     # ---- the weather table and station flags --------------------------------
 
     @cached_property
     def weather(self) -> DataFrame:
-        """The weather table: each observation beside the forecast of the same station and time."""
-        return self._stored("weather", lambda: weather.weather_join(self.observations, self.worst_case))
+        """The weather table: each observation beside the forecast of the same station and time.
+
+        A stored forecast table is reused when one exists. Otherwise only grid
+        ticks that meet an observation are folded into worst-case values: the
+        semi-join on (icao, time) runs before the per-tick fold, and the join
+        that follows reuses its partitioning.
+        """
+
+        def build() -> DataFrame:
+            obs = self.observations
+            if self.materialize and path_exists(self.spark, f"{self._store_root}/forecasts/_SUCCESS"):
+                return weather.weather_join(obs, self.worst_case)
+            needed = self.forecast_ticks.join(obs.select("icao", "time"), ["icao", "time"], "left_semi")
+            return weather.weather_join(obs, forecast.worst_case_forecast(needed))
+
+        return self._stored("weather", build)
 
     @cached_property
     def station_flags(self) -> DataFrame:
