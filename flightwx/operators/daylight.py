@@ -16,8 +16,6 @@ from flightwx.session import BROADCAST_MAX_ROWS, broadcast_if_small
 DAY, SUNSET, NIGHT = 0, 1, 2
 
 CALENDAR_YEAR = 2018
-# Bumped whenever the calendar's computation changes, so stored calendars are rebuilt.
-CALENDAR_VERSION = "v1"
 MINUTES_PER_DAY = 1440
 # The calendar scans the year in coarse steps, then each step that changes
 # minute by minute. Two crossings less than a step apart can hide in one step.

@@ -25,8 +25,20 @@ from flightwx.sources.config import (
     sector_stations,
 )
 
-# Bumped whenever a stored stage's rules change, so stored stages are rebuilt.
-STAGES_VERSION = "s1"
+def _code_version() -> str:
+    """A key of this library's own source, so stored stages are rebuilt whenever any rule changes."""
+    import hashlib
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+STAGES_VERSION = _code_version()
 
 OBSERVATION_TABLE_COLUMNS = ["icao", "time", "temp", "vis", "rvr", "ceil", "base", "time_of_day", "metar_msg"]
 
@@ -107,7 +119,7 @@ class WeatherStages:
         key = stations.select(
             F.coalesce(F.bit_xor(F.xxhash64("icao", "lat", "lon")), F.lit(0)).alias("h"), F.count(F.lit(1)).alias("n")
         ).first()
-        path = f"{checkpoint_root(self.spark)}/flightwx/calendar/{daylight.CALENDAR_VERSION}-{key.n}-{key.h & 0xFFFFFFFFFFFFFFFF:016x}"
+        path = f"{checkpoint_root(self.spark)}/flightwx/calendar/{STAGES_VERSION}-{key.n}-{key.h & 0xFFFFFFFFFFFFFFFF:016x}"
         return stored_once(self.spark, path, lambda: daylight.twilight_calendar(stations))
 
     @cached_property
