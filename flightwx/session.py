@@ -74,12 +74,21 @@ def input_fingerprint(*frames: DataFrame) -> str:
 def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
     """The Parquet table at ``path``, written from ``build()`` first if no complete copy exists.
 
-    For derived tables that depend only on a content fingerprint in ``path``
-    (so any complete copy is the right one); a copy interrupted before its
-    ``_SUCCESS`` marker is rewritten.
+    For derived tables that depend only on a content key in ``path`` (so any
+    complete copy is the right one). The table is written to a private
+    folder beside ``path`` and renamed into place, so readers never see a
+    partial copy and concurrent builders do not write into each other; the
+    loser of a race removes its own private folder and reads the winner's.
     """
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        private = f"{path}.building-{uuid.uuid4().hex}"
+        build().write.mode("overwrite").parquet(private)
+        src, dst = jvm.org.apache.hadoop.fs.Path(private), jvm.org.apache.hadoop.fs.Path(path)
+        fs = dst.getFileSystem(conf)
+        if fs.exists(dst) or not fs.rename(src, dst):
+            fs.delete(src, True)
     return spark.read.parquet(path)
 
 
