@@ -6,8 +6,8 @@ helicopter operating sector against visual and instrument flight rules and
 reports how often each sector could be flown, by month, hour and scenario.
 
 Every step is a DataFrame-to-DataFrame transformation over all stations and
-sectors at once; see ``flightwx.plans.pipeline.Pipeline`` for the wiring and
-``flightwx.jobs`` for the named jobs.
+sectors at once; see ``flightwx.plans.stages.WeatherStages`` for the wiring
+and ``flightwx.plans.jobs`` for the named jobs.
 """
 
 __all__ = ["__version__"]
