@@ -3,8 +3,8 @@
 Each criterion compares weather at a station that plays a role for a sector
 (destination, departure, scene, approach, alternates). Role weather is
 gathered in one pass: the weather table meets the broadcast role table and is
-reduced per (sector, time) with one struct per role, instead of one join per
-role.
+reduced per (sector, time) to one column per role and measure, instead of one
+join per role.
 """
 
 from __future__ import annotations
@@ -116,25 +116,35 @@ def sector_alternates(alt_flags: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
+ROLE_FIELDS = ("temp", "vis", "rvr", "ceil", "taf_vis")
+
+
 def role_weather(weather: DataFrame, dims: DataFrame, roles: DataFrame) -> DataFrame:
-    """Per IFR sector and time, one struct of weather for each of destination, departure, scene and approach.
+    """Per IFR sector and time, the weather of its destination, departure, scene and approach stations.
 
-    Forecast visibility is taken at the sector's destination horizon. A role
-    whose station has no report at that time is NULL.
+    One column per role and measure (``dest_ifr_rvr`` and so on); forecast
+    visibility is taken at the sector's destination horizon. A role whose
+    station has no report at that time gives NULLs. Each role has at most one
+    row per (sector, time), so per-column maxima pick it with a hash
+    aggregate and map-side partial combine.
     """
     wanted = roles.filter(F.col("role").isin(DEST_IFR, DEP_IFR, SCENE, APPROACH)).join(
         dims.filter(F.col("ifr")).select("sector", "dest_h"), "sector"
     )
     rows = weather.join(broadcast_if_small(wanted.select("sector", "role", "icao", "dest_h")), "icao")
-    value = F.struct(
-        F.col("temp"),
-        F.col("metar_vis").alias("vis"),
-        F.col("metar_rvr").alias("rvr"),
-        F.col("metar_ceil").alias("ceil"),
-        forecast_at("vis", F.col("dest_h")).alias("taf_vis"),
-    )
+    values = {
+        "temp": F.col("temp"),
+        "vis": F.col("metar_vis"),
+        "rvr": F.col("metar_rvr"),
+        "ceil": F.col("metar_ceil"),
+        "taf_vis": forecast_at("vis", F.col("dest_h")),
+    }
     return rows.groupBy("sector", "time").agg(
-        *[F.max(F.when(F.col("role") == r, value)).alias(r) for r in (DEST_IFR, DEP_IFR, SCENE, APPROACH)]
+        *[
+            F.max(F.when(F.col("role") == r, v)).alias(f"{r}_{name}")
+            for r in (DEST_IFR, DEP_IFR, SCENE, APPROACH)
+            for name, v in values.items()
+        ]
     )
 
 
@@ -176,7 +186,7 @@ def ifr_criteria(
         .join(scene_label, ["sector", "time"])
         .join(conf, "sector")
     )
-    dest, dep, scene, apch = (F.col(r) for r in (DEST_IFR, DEP_IFR, SCENE, APPROACH))
+    dest, dep, scene, apch = ({f: F.col(f"{r}_{f}") for f in ROLE_FIELDS} for r in (DEST_IFR, DEP_IFR, SCENE, APPROACH))
     f = F.when(F.col("night"), NIGHT_FACTOR).otherwise(DAY_FACTOR)
     rvr_ok = (dest["rvr"] >= IFR_MIN_RVR) & (dep["rvr"] >= IFR_MIN_RVR)
     taf_ok = (dest["taf_vis"] * f >= IFR_MIN_VIS) & ((dep["taf_vis"] * f >= IFR_MIN_VIS) | dep["taf_vis"].isNull())
