@@ -313,8 +313,12 @@ def three_state_label_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vfr_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Visual-flight class counts and flyable share per sector, month and hour."""
-    return _stages(spark, folder).vfr_report
+    """Visual-flight class counts and flyable share per sector, month and hour, stored whole and per sector."""
+    out = run_folder(spark, "vfr_report")
+    report = store.write_table(_stages(spark, folder).vfr_report, f"{out}/report")
+    store.write_csv(report, f"{out}/report_csv")
+    store.write_per_sector_csv(report, f"{out}/report_by_sector")
+    return report
 
 
 def onscene_report(spark: SparkSession, folder: str) -> DataFrame:
