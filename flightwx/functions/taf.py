@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A change group starts at one of these keywords; 'PROB30 TEMPO' stays one group.
-GROUP_SPLIT = r"(?<=\S)(?<!PROB[34]0)\s+(?=(?:TEMPO|BECMG|PROB[34]0|FM\d{6})(?:\s|$))"
+# A change group starts at one of these keywords; only 'PROB30 TEMPO' / 'PROB40 TEMPO' stays one group.
+GROUP_SPLIT = (
+    r"(?<=\S)\s+(?=(?:BECMG|PROB[34]0|FM\d{6})(?:\s|$))"
+    r"|(?<=\S)(?<!PROB[34]0)\s+(?=TEMPO(?:\s|$))"
+)
 VALIDITY = r"(?<=\s)(\d{2})(\d{2})/(\d{2})(\d{2})(?=\s)"
 VISIBILITY = r"(?<=\s)(\d{4})(?=\s)"
 NO_CEILING = r"(?<=\s)(?:CAVOK|SKC|NSC|NCD|(?:FEW|SCT)(?:\d{3}|///))"
@@ -108,7 +111,10 @@ def _on_day(month_start: Column, day: Column, hour: Column) -> Column:
 
 
 def resolve_start(issued: Column, day: Column, hour: Column) -> Column:
-    """The occurrence of (day, hour) nearest the issue time, in the issue's month or a neighbour."""
+    """The occurrence of (day, hour) nearest the issue time, in the issue's month or a neighbour.
+
+    No clock time has hour 24, so a start written with hour 24 never resolves.
+    """
     pick = _on_day(_month_start(issued, 0), day, hour)
     pick_d = F.abs(F.timestamp_diff("MINUTE", issued, pick))
     for k in (-1, 1):
@@ -117,7 +123,7 @@ def resolve_start(issued: Column, day: Column, hour: Column) -> Column:
         better = c.isNotNull() & (pick.isNull() | (d < pick_d))
         pick = F.when(better, c).otherwise(pick)
         pick_d = F.when(better, d).otherwise(pick_d)
-    return pick
+    return F.when(hour < 24, pick)
 
 
 def resolve_end(start: Column, day: Column, hour: Column) -> Column:

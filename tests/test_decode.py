@@ -93,3 +93,10 @@ def test_forecast_groups(spark):
 def test_forecast_without_validity_is_dropped(spark):
     df = raw_lines(spark, [("QABC_2018_TAF.dat", 1, "2018-01-01 14:30:00", "QABC 011430Z NIL=")])
     assert decode.decode_forecasts(df).count() == 0
+
+
+def test_only_prob_tempo_merges(spark):
+    msg = "QABC 032030Z 0321/0421 27007KT 8000 SCT100 PROB30 BECMG 0321/0324 7000 SCT025 PROB40 TEMPO 0407/0412 3000 BR="
+    df = raw_lines(spark, [("QABC_2018_TAF.dat", 1, "2018-01-03 20:30:00", msg)])
+    got = [(r.pos, r.kind, r.vis) for r in decode.decode_forecasts(df).orderBy("pos").collect()]
+    assert got == [(0, "MAIN", 8000), (1, "BECMG", 7000), (2, "TEMPO", 3000)]
