@@ -561,17 +561,24 @@ def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oracle_sql() -> dict[str, str]:
-    """Plain SQL stating the result of some jobs, one ``<job>.sql`` file beside this module each.
+    """Plain SQL stating the result of some jobs, one ``<job>.sql`` file in ``sql/`` beside this module each.
 
     The SQL reads the archive tables as views named after them; it is an
-    independent statement of the rules, used to test the Spark jobs.
+    independent statement of the rules, used to test the Spark jobs. Common
+    table expressions shared by several statements live once in
+    ``sql/parts/<name>.sql`` and stand in a statement as ``@<name>@``.
     """
+    import re
     from importlib import resources
 
     folder = resources.files("flightwx.plans") / "sql"
+    parts_dir = folder / "parts"
+    parts = {}
+    if parts_dir.is_dir():
+        parts = {f.name[: -len(".sql")]: f.read_text().strip() for f in parts_dir.iterdir() if f.name.endswith(".sql")}
     out = {}
     if folder.is_dir():
         for f in folder.iterdir():
             if f.name.endswith(".sql"):
-                out[f.name[: -len(".sql")]] = f.read_text()
+                out[f.name[: -len(".sql")]] = re.sub(r"@([a-z_0-9]+)@", lambda m: parts[m.group(1)], f.read_text())
     return out

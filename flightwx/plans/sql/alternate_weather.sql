@@ -1,379 +1,10 @@
 -- Complete weather rows of every IFR alternate.
-WITH decoded AS (
-    WITH readable AS (
-        SELECT file_name, CAST(line_no AS BIGINT) AS seq, CAST(strptime(ttime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS time, content
-        FROM metar_raw
-        WHERE content IS NOT NULL AND trim(content) <> ''
-          AND regexp_full_match(ttime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-          AND try_strptime(ttime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    ),
-    tokens AS (
-        SELECT *,
-            list_filter(string_split_regex(trim(replace(content, '=', ' ')), '\s+'), lambda t: t <> '') AS all_tokens
-        FROM readable
-    ),
-    obs AS (
-        SELECT *,
-            CASE WHEN list_position(list_transform(all_tokens, lambda t: t IN ('TEMPO', 'BECMG', 'NOSIG', 'RMK')), true) IS NULL
-                 THEN all_tokens
-                 ELSE all_tokens[1 : list_position(list_transform(all_tokens, lambda t: t IN ('TEMPO', 'BECMG', 'NOSIG', 'RMK')), true) - 1]
-            END AS tk
-        FROM tokens
-    ),
-    measures AS (
-        SELECT file_name, seq, time, content,
-            regexp_extract(content, '^\s*([^\s=]+)', 1) AS icao,
-            list_filter(tk, lambda t: regexp_full_match(t, 'M?\d{2}/(M?\d{2}|//)?'))[1] AS temp_tok,
-            list_filter(tk, lambda t: regexp_full_match(t, '\d{4}(NDV)?'))[1] AS vis_tok,
-            list_contains(tk, 'CAVOK') AS cavok,
-            list_max(list_transform(list_filter(tk, lambda t: regexp_matches(t, '^R\d{2}[LRC]?/[PM]?\d{4}')),
-                                    lambda t: CAST(regexp_extract(t, '^R\d{2}[LRC]?/[PM]?(\d{4})', 1) AS INTEGER))) AS rvr_max,
-            list_min(list_transform(list_filter(tk, lambda t: regexp_matches(t, '^(BKN|OVC|VV)(\d{3}|///)(CB|TCU|///|$)')),
-                                    lambda t: coalesce(TRY_CAST(regexp_extract(t, '^(BKN|OVC|VV)(\d{3}|///)', 2) AS INTEGER) * 100, 0))) AS layer_min,
-            list_min(list_transform(list_filter(tk, lambda t: regexp_matches(t, '^(FEW|SCT)(\d{3}|///)(CB|TCU|///|$)')),
-                                    lambda t: coalesce(TRY_CAST(regexp_extract(t, '^(FEW|SCT)(\d{3}|///)', 2) AS INTEGER) * 100, 0))) AS low_min,
-            len(list_filter(tk, lambda t: t IN ('CAVOK', 'SKC', 'CLR', 'NSC', 'NCD') OR regexp_matches(t, '^(FEW|SCT)(\d{3}|///)(CB|TCU|///|$)'))) > 0 AS clear
-        FROM obs
-    ),
-    decoded AS (
-        SELECT file_name, seq, icao, time,
-            CASE WHEN temp_tok IS NULL THEN NULL
-                 WHEN temp_tok LIKE 'M%' THEN -CAST(substr(temp_tok, 2, 2) AS INTEGER)
-                 ELSE CAST(substr(temp_tok, 1, 2) AS INTEGER) END AS temp,
-            CASE WHEN vis_tok IS NOT NULL AND CAST(substr(vis_tok, 1, 4) AS INTEGER) = 9999 THEN 10000
-                 WHEN vis_tok IS NOT NULL THEN CAST(substr(vis_tok, 1, 4) AS INTEGER)
-                 WHEN cavok THEN 10000 END AS vis,
-            coalesce(rvr_max, 2001) AS rvr,
-            CASE WHEN clear AND layer_min IS NOT NULL THEN least(9999, layer_min)
-                 WHEN clear THEN 9999
-                 ELSE layer_min END AS ceil,
-            low_min,
-            content AS metar_msg
-        FROM measures
-    )
-    SELECT file_name, seq, icao, time, temp, vis, rvr, ceil,
-        CASE WHEN ceil IS NULL THEN low_min WHEN low_min IS NULL THEN ceil ELSE least(ceil, low_min) END AS base,
-        metar_msg
-    FROM decoded
-),
-latest AS (
-    SELECT icao, time,
-        arg_max(struct_pack(temp := temp, vis := vis, rvr := rvr, ceil := ceil, base := base, metar_msg := metar_msg),
-                CAST(regexp_extract(file_name, '_(\d{4})_', 1) AS BIGINT) * 1000000000000 + seq) AS v
-    FROM decoded
-    GROUP BY icao, time
-),
-daylight AS (
-    WITH pos AS (
-        SELECT upper(trim(icao)) AS icao, lat, lon FROM stations WHERE lat IS NOT NULL AND lon IS NOT NULL
-    ),
-    sun AS (
-        SELECT k, n,
-            radians(357.528 + 0.9856003 * n) AS g,
-            radians(280.460 + 0.9856474 * n) + radians(1.915) * sin(radians(357.528 + 0.9856003 * n))
-                + radians(0.020) * sin(2 * radians(357.528 + 0.9856003 * n)) AS lam,
-            radians(23.439 - 0.0000004 * n) AS eps,
-            280.46061837 + 360.98564736629 * n AS gmst
-        FROM (SELECT k, 6574.5 + k / 1440.0 AS n FROM range(0, 525601) AS r(k))
-    ),
-    sky AS (
-        SELECT k, gmst, atan2(cos(eps) * sin(lam), cos(lam)) AS ra, asin(sin(eps) * sin(lam)) AS dec FROM sun
-    ),
-    light AS (
-        SELECT p.icao, s.k,
-            degrees(asin(sin(radians(p.lat)) * sin(s.dec)
-                + cos(radians(p.lat)) * cos(s.dec) * cos(radians(((s.gmst + p.lon) % 360.0 + 360.0) % 360.0) - s.ra))) >= -6.0 AS lit
-        FROM pos p, sky s
-    ),
-    calendar AS (
-        SELECT icao, TIMESTAMP '2018-01-01 00:00:00' + k * INTERVAL 1 MINUTE AS time, CAST(lit AS INTEGER) AS twil
-        FROM (SELECT icao, k, lit, lag(lit) OVER (PARTITION BY icao ORDER BY k) AS before FROM light)
-        WHERE k >= 1 AND lit <> before
-    ),
-    obs AS (
-        SELECT DISTINCT regexp_extract(content, '^\s*([^\s=]+)', 1) AS icao,
-            CAST(strptime(ttime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS time
-        FROM metar_raw
-        WHERE content IS NOT NULL AND trim(content) <> ''
-          AND regexp_full_match(ttime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-          AND try_strptime(ttime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    ),
-    moved AS (
-        SELECT icao, time,
-            make_timestamp(2018,
-                CASE WHEN month(time) = 2 AND day(time) = 29 THEN 3 ELSE month(time) END,
-                CASE WHEN month(time) = 2 AND day(time) = 29 THEN 1 ELSE day(time) END,
-                hour(time), minute(time), second(time)) AS m
-        FROM obs
-    ),
-    ends AS (
-        SELECT icao, arg_min(time, time) AS first_t, arg_min(twil, time) AS first_twil,
-            arg_max(time, time) AS last_t, arg_max(twil, time) AS last_twil
-        FROM calendar GROUP BY icao
-    ),
-    prev AS (
-        SELECT mv.icao, mv.time, mv.m, c.time AS prev_t, c.twil AS prev_twil
-        FROM moved mv ASOF LEFT JOIN calendar c ON c.icao = mv.icao AND mv.m >= c.time
-    ),
-    nxt AS (
-        SELECT mv.icao, mv.time, c.time AS next_t
-        FROM moved mv ASOF LEFT JOIN (SELECT icao, time AS t2 FROM calendar) c2 ON c2.icao = mv.icao AND mv.m <= c2.t2
-        LEFT JOIN calendar c ON c.icao = c2.icao AND c.time = c2.t2
-    )
-    SELECT p.icao, p.time,
-        CAST(CASE
-            WHEN e.icao IS NULL THEN NULL
-            WHEN coalesce(p.prev_twil, e.last_twil) = 0 THEN 2
-            WHEN coalesce(x.next_t, e.first_t + INTERVAL 1 YEAR) <= p.m + INTERVAL 30 MINUTE THEN 2
-            WHEN coalesce(x.next_t, e.first_t + INTERVAL 1 YEAR) <= p.m + INTERVAL 60 MINUTE THEN 1
-            ELSE 0 END AS INTEGER) AS time_of_day
-    FROM prev p
-    JOIN nxt x ON x.icao = p.icao AND x.time = p.time
-    LEFT JOIN ends e ON e.icao = p.icao
-),
-forecasts AS (
-    WITH readable AS (
-        SELECT
-            regexp_extract(file_name, '^([^_]+)_(\d{4})_', 1) AS icao,
-            CAST(regexp_extract(file_name, '^([^_]+)_(\d{4})_', 2) AS INTEGER) AS year,
-            line_no,
-            CAST(strptime(ttime, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS time,
-            content
-        FROM taf_raw
-        WHERE content IS NOT NULL AND trim(content) <> ''
-          AND regexp_full_match(ttime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-          AND try_strptime(ttime, '%Y-%m-%d %H:%M:%S') IS NOT NULL
-    ),
-    latest AS (
-        SELECT icao, time, arg_max(content, year * 1000000000000 + line_no) AS content
-        FROM readable GROUP BY icao, time
-    ),
-    span AS (
-        SELECT icao, min(time) AS first_t, max(time) AS last_t FROM latest GROUP BY icao
-    ),
-    on_grid AS (
-        SELECT l.icao, l.time AS issued, l.content
-        FROM latest l JOIN span s USING (icao)
-        WHERE (epoch(l.time) - epoch(s.first_t)) % 600 = 0
-    ),
-    ticks AS (
-        SELECT icao, unnest(generate_series(first_t, last_t, INTERVAL 10 MINUTE)) AS time FROM span
-    ),
-    grid AS (
-        SELECT t.icao, t.time, g.issued, g.content
-        FROM ticks t ASOF JOIN on_grid g ON t.icao = g.icao AND t.time >= g.issued
-        WHERE t.time - g.issued <= INTERVAL 2000 MINUTE
-    ),
-    lines AS (SELECT DISTINCT content FROM grid),
-    tok AS (
-        SELECT content, t.tok, t.i
-        FROM lines, unnest(string_split_regex(trim(regexp_replace(content, '[=\s]+$', '')), '\s+')) WITH ORDINALITY AS t(tok, i)
-    ),
-    marked AS (
-        SELECT content, tok, i,
-            CASE WHEN i > 1 AND regexp_full_match(tok, 'TEMPO|BECMG|PROB[34]0|FM\d{6}')
-                      AND NOT (tok = 'TEMPO' AND regexp_full_match(coalesce(lag(tok) OVER (PARTITION BY content ORDER BY i), ''), 'PROB[34]0'))
-                 THEN 1 ELSE 0 END AS starts
-        FROM tok
-    ),
-    numbered AS (
-        SELECT content, tok, i, sum(starts) OVER (PARTITION BY content ORDER BY i ROWS UNBOUNDED PRECEDING) AS gno
-        FROM marked
-    ),
-    raw_groups AS (
-        SELECT content, gno, list(tok ORDER BY i) AS toks FROM numbered GROUP BY content, gno
-    ),
-    kinds AS (
-        SELECT content, gno, toks,
-            CASE WHEN gno = 0 THEN 'MAIN'
-                 WHEN toks[1] = 'TEMPO' OR (regexp_full_match(toks[1], 'PROB[34]0') AND toks[2] = 'TEMPO') THEN 'TEMPO'
-                 WHEN toks[1] = 'BECMG' THEN 'BECMG' END AS kind
-        FROM raw_groups
-    ),
-    kept AS (
-        SELECT content, kind, toks, CAST(row_number() OVER (PARTITION BY content ORDER BY gno) - 1 AS INTEGER) AS pos
-        FROM kinds WHERE kind IS NOT NULL
-    ),
-    measured AS (
-        SELECT content, pos, kind,
-            list_filter(toks, lambda t: regexp_full_match(t, '\d{4}/\d{4}'))[1] AS vtok,
-            CASE WHEN list_filter(toks, lambda t: regexp_full_match(t, '\d{4}'))[1] = '9999' THEN 10000
-                 WHEN list_filter(toks, lambda t: regexp_full_match(t, '\d{4}'))[1] IS NOT NULL
-                     THEN CAST(list_filter(toks, lambda t: regexp_full_match(t, '\d{4}'))[1] AS INTEGER)
-                 WHEN list_contains(toks, 'CAVOK') THEN 10000 END AS vis,
-            least(
-                CASE WHEN len(list_filter(toks, lambda t: regexp_matches(t, '^(CAVOK|SKC|NSC|NCD|(FEW|SCT)(\d{3}|///))'))) > 0 THEN 9999 END,
-                list_min(list_transform(list_filter(toks, lambda t: regexp_matches(t, '^(BKN|OVC)\d{3}')), lambda t: CAST(substr(t, 4, 3) AS INTEGER) * 100)),
-                list_min(list_filter(list_transform(list_filter(toks, lambda t: regexp_matches(t, '^VV\d{3}')), lambda t: CAST(substr(t, 3, 3) AS INTEGER) * 100), lambda v: v > 0))
-            ) AS ceil,
-            list_min(list_transform(list_filter(toks, lambda t: regexp_matches(t, '^(FEW|SCT)(\d{3}|///)')),
-                                    lambda t: coalesce(TRY_CAST(substr(t, 4, 3) AS INTEGER) * 100, 0))) AS low
-        FROM kept
-    ),
-    groups AS (
-        SELECT m.content, m.pos, m.kind, m.vis, m.ceil, m.low,
-            CAST(substr(m.vtok, 1, 2) AS INTEGER) AS sd, CAST(substr(m.vtok, 3, 2) AS INTEGER) AS sh,
-            CAST(substr(m.vtok, 6, 2) AS INTEGER) AS ed, CAST(substr(m.vtok, 8, 2) AS INTEGER) AS eh
-        FROM measured m
-        WHERE m.content IN (SELECT content FROM measured WHERE pos = 0 AND vtok IS NOT NULL)
-    ),
-    tick_groups AS (
-        SELECT g.icao, g.time AS t, hz.h, x.pos, x.kind, x.vis, x.ceil, x.low, x.sd, x.sh, x.ed, x.eh,
-            main.vis AS main_vis, main.ceil AS main_ceil, main.low AS main_low
-        FROM grid g
-        JOIN groups x ON x.content = g.content
-        JOIN groups main ON main.content = g.content AND main.pos = 0
-        JOIN (SELECT unnest(range(0, 6)) AS h) hz ON true
-    ),
-    start_keys AS (SELECT DISTINCT date_trunc('hour', t) AS t0, sd, sh FROM tick_groups),
-    start_res AS (
-        SELECT t0, sd, sh, min(c) AS s
-        FROM (SELECT t0, sd, sh, t0 + k * INTERVAL 1 HOUR AS c FROM start_keys, range(-29, 30) AS r(k))
-        WHERE day(c) = sd AND hour(c) = sh
-        GROUP BY t0, sd, sh
-    ),
-    end_keys AS (
-        SELECT DISTINCT r.s, tg.ed, tg.eh
-        FROM tick_groups tg JOIN start_res r ON r.t0 = date_trunc('hour', tg.t) AND r.sd = tg.sd AND r.sh = tg.sh
-    ),
-    end_res AS (
-        SELECT s, ed, eh, min(c) AS e
-        FROM (SELECT s, ed, eh, s + k * INTERVAL 1 HOUR AS c FROM end_keys, range(0, 24 * 62) AS r(k))
-        WHERE (eh < 24 AND day(c) = ed AND hour(c) = eh) OR (eh = 24 AND hour(c) = 0 AND day(c - INTERVAL 1 DAY) = ed)
-        GROUP BY s, ed, eh
-    ),
-    resolved AS (
-        SELECT tg.*, sr.s, er.e, tg.t + tg.h * INTERVAL 1 HOUR AS u
-        FROM tick_groups tg
-        LEFT JOIN start_res sr ON sr.t0 = date_trunc('hour', tg.t) AND sr.sd = tg.sd AND sr.sh = tg.sh
-        LEFT JOIN end_res er ON er.s = sr.s AND er.ed = tg.ed AND er.eh = tg.eh
-    ),
-    graded AS (
-        SELECT *,
-            CASE WHEN vis IS NULL THEN NULL
-                 WHEN s IS NULL OR e IS NULL THEN 0
-                 WHEN kind = 'MAIN' OR (kind = 'TEMPO' AND vis < coalesce(main_vis, 10001)) THEN
-                     CASE WHEN s <= t AND e >= u THEN 2 WHEN (s < u AND e > t) OR (s >= t AND e <= u) THEN 1 ELSE 0 END
-                 WHEN kind = 'TEMPO' THEN 0
-                 WHEN e <= t THEN 2
-                 WHEN vis < coalesce(main_vis, 10001) AND s < u THEN 1 ELSE 0 END AS g_vis,
-            CASE WHEN ceil IS NULL THEN NULL
-                 WHEN s IS NULL OR e IS NULL THEN 0
-                 WHEN kind = 'MAIN' OR (kind = 'TEMPO' AND ceil < coalesce(main_ceil, 10001)) THEN
-                     CASE WHEN s <= t AND e >= u THEN 2 WHEN (s < u AND e > t) OR (s >= t AND e <= u) THEN 1 ELSE 0 END
-                 WHEN kind = 'TEMPO' THEN 0
-                 WHEN e <= t THEN 2
-                 WHEN ceil < coalesce(main_ceil, 10001) AND s < u THEN 1 ELSE 0 END AS g_ceil
-        FROM resolved
-    ),
-    with_last AS (
-        SELECT *,
-            max(CASE WHEN g_vis = 2 THEN pos END) OVER (PARTITION BY icao, t, h) AS last_vis,
-            max(CASE WHEN g_ceil = 2 THEN pos END) OVER (PARTITION BY icao, t, h) AS last_ceil
-        FROM graded
-    ),
-    folded AS (
-        SELECT icao, t, h, any_value(main_low) AS main_low,
-            CASE WHEN bool_or(pos = 0 AND g_vis = 2)
-                 THEN min(vis) FILTER (WHERE pos = last_vis OR (pos > last_vis AND g_vis = 1)) END AS wvis,
-            CASE WHEN bool_or(pos = 0 AND g_ceil = 2)
-                 THEN min(ceil) FILTER (WHERE pos = last_ceil OR (pos > last_ceil AND g_ceil = 1)) END AS wceil
-        FROM with_last
-        GROUP BY icao, t, h
-    ),
-    based AS (
-        SELECT f.icao, f.t, f.h, f.wvis, f.wceil,
-            CASE WHEN f.wceil IS NULL THEN NULL
-                 WHEN EXISTS (
-                     SELECT 1 FROM resolved r
-                     WHERE r.icao = f.icao AND r.t = f.t AND r.h = f.h AND r.pos > 0 AND r.s IS NOT NULL AND r.e IS NOT NULL
-                       AND ((r.kind = 'TEMPO' AND coalesce(least(f.wceil, r.low), f.wceil) < least(f.wceil, f.main_low)
-                             AND r.s <= r.t AND r.e >= r.u)
-                            OR (r.kind = 'BECMG' AND r.e <= r.t))
-                 ) THEN f.wceil
-                 ELSE least(f.wceil, f.main_low) END AS wbase
-        FROM folded f
-    )
-    SELECT g.icao, g.time,
-        max(b.wvis) FILTER (WHERE b.h = 0) AS taf0h_vis,
-        max(b.wceil) FILTER (WHERE b.h = 0) AS taf0h_ceil,
-        max(b.wbase) FILTER (WHERE b.h = 0) AS taf0h_base,
-        max(b.wvis) FILTER (WHERE b.h = 1) AS taf1h_vis,
-        max(b.wceil) FILTER (WHERE b.h = 1) AS taf1h_ceil,
-        max(b.wbase) FILTER (WHERE b.h = 1) AS taf1h_base,
-        max(b.wvis) FILTER (WHERE b.h = 2) AS taf2h_vis,
-        max(b.wceil) FILTER (WHERE b.h = 2) AS taf2h_ceil,
-        max(b.wbase) FILTER (WHERE b.h = 2) AS taf2h_base,
-        max(b.wvis) FILTER (WHERE b.h = 3) AS taf3h_vis,
-        max(b.wceil) FILTER (WHERE b.h = 3) AS taf3h_ceil,
-        max(b.wbase) FILTER (WHERE b.h = 3) AS taf3h_base,
-        max(b.wvis) FILTER (WHERE b.h = 4) AS taf4h_vis,
-        max(b.wceil) FILTER (WHERE b.h = 4) AS taf4h_ceil,
-        max(b.wbase) FILTER (WHERE b.h = 4) AS taf4h_base,
-        max(b.wvis) FILTER (WHERE b.h = 5) AS taf5h_vis,
-        max(b.wceil) FILTER (WHERE b.h = 5) AS taf5h_ceil,
-        max(b.wbase) FILTER (WHERE b.h = 5) AS taf5h_base,
-        any_value(g.content) AS taf_msg
-    FROM grid g
-    LEFT JOIN based b ON b.icao = g.icao AND b.t = g.time
-    GROUP BY g.icao, g.time
-),
-weather AS (
-    SELECT l.icao, l.time, l.v.temp AS temp, l.v.vis AS metar_vis, l.v.rvr AS metar_rvr, l.v.ceil AS metar_ceil,
-        l.v.base AS metar_base, w.taf0h_vis, w.taf0h_ceil, w.taf0h_base, w.taf1h_vis, w.taf1h_ceil, w.taf1h_base, w.taf2h_vis, w.taf2h_ceil, w.taf2h_base, w.taf3h_vis, w.taf3h_ceil, w.taf3h_base, w.taf4h_vis, w.taf4h_ceil, w.taf4h_base, w.taf5h_vis, w.taf5h_ceil, w.taf5h_base, d.time_of_day, l.v.metar_msg AS metar_msg, w.taf_msg
-    FROM latest l
-    LEFT JOIN daylight d ON d.icao = l.icao AND d.time = l.time
-    LEFT JOIN forecasts w ON w.icao = l.icao AND w.time = l.time
-),
-roles AS (
-    WITH s AS (
-        SELECT
-            trim(Sector_no) AS sector,
-            ifr_boolean = 1 AS ifr,
-            ifr_boolean = 1 AND sect_apch_boolean = 1 AS apch,
-            vfr_wx, sect_wx, dep_vfr, dest_vfr, dep_ifr, dest_ifr, alt_ifr, sect_apch_wx
-        FROM sectors
-    ),
-    listed AS (
-        SELECT sector, 'route' AS role, vfr_wx AS list, 0 AS ord FROM s
-        UNION ALL SELECT sector, 'scene', sect_wx, 1 FROM s
-        UNION ALL SELECT sector, 'dep_vfr', dep_vfr, 2 FROM s
-        UNION ALL SELECT sector, 'dest_vfr', dest_vfr, 3 FROM s
-        UNION ALL SELECT sector, 'dep_ifr', dep_ifr, 4 FROM s WHERE ifr
-        UNION ALL SELECT sector, 'dest_ifr', dest_ifr, 5 FROM s WHERE ifr
-        UNION ALL SELECT sector, 'alternate', alt_ifr, 6 FROM s WHERE ifr
-        UNION ALL SELECT sector, 'approach', sect_apch_wx, 7 FROM s WHERE apch
-    ),
-    entries AS (
-        SELECT sector, role, upper(trim(e.entry)) AS icao, e.idx
-        FROM listed, unnest(string_split(list, ';')) WITH ORDINALITY AS e(entry, idx)
-        WHERE list IS NOT NULL AND trim(e.entry) <> ''
-    ),
-    firsts AS (
-        SELECT sector, role, icao, min(idx) AS idx FROM entries GROUP BY sector, role, icao
-    )
-    SELECT
-        sector,
-        role,
-        CAST(row_number() OVER (PARTITION BY sector, role ORDER BY idx) - 1 AS INTEGER) AS pos,
-        icao,
-        CAST(count(*) OVER (PARTITION BY sector, role) AS INTEGER) AS n_stations
-    FROM firsts
-),
-conf AS (
-    SELECT trim(Sector_no) AS sector,
-        coalesce(ifr_boolean = 1, false) AS ifr,
-        coalesce(ifr_boolean = 1, false) AND coalesce(sect_apch_boolean = 1, false) AS apch,
-        coalesce(use_taf, true) AS use_taf,
-        upper(trim(dep_ifr)) AS dep_ifr, upper(trim(dest_ifr)) AS dest_ifr, upper(trim(sect_wx)) AS scene,
-        upper(trim(sect_apch_wx)) AS apch_wx, taf_ifr_dest_h AS dest_h, taf_ifr_alt_h AS alt_h,
-        cld_ceiling, cloud_break_min_ft, sect_apch_wx_vis_m AS apch_vis_m, sect_apch_wx_ceiling_ft AS apch_ceiling_ft
-    FROM sectors
-),
-alt_weather AS (
-    SELECT w.icao, w.time, w.temp, w.metar_rvr AS rvr, w.metar_ceil AS ceil, w.taf3h_vis AS taf_vis
-    FROM weather w
-    WHERE w.icao IN (SELECT a.icao FROM roles a JOIN conf c ON c.sector = a.sector AND c.ifr WHERE a.role = 'alternate')
-      AND w.temp IS NOT NULL AND w.metar_rvr IS NOT NULL AND w.metar_ceil IS NOT NULL AND w.taf3h_vis IS NOT NULL
-)
+WITH @decoded@,
+@latest@,
+@daylight@,
+@forecasts@,
+@weather@,
+@roles@,
+@conf@,
+@alt_weather@
 SELECT * FROM alt_weather
