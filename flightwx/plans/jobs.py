@@ -531,7 +531,9 @@ def station_archive_refresh(
         store.write_station_table(s.observations, f"{table_path}/observations")
         store.write_station_table(s.worst_case, f"{table_path}/forecasts")
     if stations is None:
-        stations = [r.icao for r in s.latest_observations.select("icao").union(s.latest_forecast.select("icao")).distinct().collect()]
+        # The archive's stations, read from file names alone: one row per station, not per line.
+        lines = archive.scan_reports(s.tables.metar_raw, s.tables.taf_raw)
+        stations = [r.icao for r in lines.select("icao").where(F.col("icao").isNotNull()).distinct().collect()]
     chosen = sorted(set(stations))
     refresh_station_partitions(spark, f"{table_path}/observations", _observation_rows(s, chosen), chosen, OBSERVATION_TABLE_COLUMNS)
     refresh_station_partitions(spark, f"{table_path}/forecasts", _forecast_rows(s, chosen), chosen, FORECAST_TABLE_COLUMNS)
