@@ -151,3 +151,15 @@ def test_values_never_rise_with_horizon(computed):
             vals = [row[f"taf{h}h_{m}"] for h in range(1, 6)]
             known = [v for v in vals if v is not None]
             assert known == sorted(known, reverse=True) or None in vals
+
+
+def test_start_hour_24_never_resolves_but_end_hour_24_is_midnight(spark):
+    # Made-up forecasts: the first starts at "hour 24", the second ends at hour 24.
+    rows = [
+        ("QABC_2018_TAF.dat", 1, "2018-02-01 20:30:00", "QABC 012030Z 0124/0218 12010KT 5000 BKN010="),
+        ("QABD_2018_TAF.dat", 1, "2018-02-01 20:30:00", "QABD 012030Z 0121/0124 12010KT 5000 BKN010="),
+    ]
+    latest = forecast.latest_forecast(raw_lines(spark, rows))
+    got = {r.icao: r.groups[0] for r in forecast.with_resolved_groups(latest).collect()}
+    assert got["QABC"]["s"] is None
+    assert got["QABD"]["s"] == datetime(2018, 2, 1, 21) and got["QABD"]["e"] == datetime(2018, 2, 2, 0)
