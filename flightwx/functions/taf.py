@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightwx.functions.text import trimmed
+
 # A change group starts at one of these keywords; only 'PROB30 TEMPO' / 'PROB40 TEMPO' stays one group.
 GROUP_SPLIT = (
     r"(?<=\S)\s+(?=(?:BECMG|PROB[34]0|FM\d{6})(?:\s|$))"
@@ -78,7 +80,7 @@ def _group_low(text: Column) -> Column:
 def forecast_groups(content: Column) -> Column:
     """Ordered kept groups of a forecast as ``array<GROUP_TYPE>``; empty without a main validity."""
     clean = F.regexp_replace(content, r"[=\s]+$", "")
-    texts = F.split(F.trim(clean), GROUP_SPLIT)
+    texts = F.split(trimmed(clean), GROUP_SPLIT)
     tagged = F.transform(texts, lambda t, i: F.struct(_group_kind(t, i).alias("kind"), _padded(t).alias("text")))
     kept = F.filter(tagged, lambda g: g["kind"].isNotNull())
     groups = F.transform(

@@ -29,8 +29,13 @@ def file_kind(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, FILE_NAME_FORM, 3), F.lit(""))
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space at its ends: spaces, tabs and line ends alike."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def is_blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
 
 
 def first_token(c: Column) -> Column:
@@ -40,10 +45,10 @@ def first_token(c: Column) -> Column:
 
 def station_code(c: Column) -> Column:
     """A single station cell, trimmed and upper-cased; blank gives NULL."""
-    return F.nullif(F.upper(F.trim(c)), F.lit(""))
+    return F.nullif(F.upper(trimmed(c)), F.lit(""))
 
 
 def station_list(c: Column) -> Column:
     """A ';'-joined station list as an array: entries trimmed, upper-cased, blanks dropped, order and repeats kept."""
-    parts = F.transform(F.split(F.coalesce(c, F.lit("")), ";"), lambda s: F.upper(F.trim(s)))
+    parts = F.transform(F.split(F.coalesce(c, F.lit("")), ";"), lambda s: F.upper(trimmed(s)))
     return F.filter(parts, lambda s: s != "")

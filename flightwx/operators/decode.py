@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightwx.functions import metar
 from flightwx.functions.taf import GROUP_TYPE, forecast_groups
-from flightwx.functions.text import file_kind, file_station, file_year, first_token, is_blank, parse_ttime
+from flightwx.functions.text import file_kind, file_station, file_year, first_token, is_blank, parse_ttime, trimmed
 
 OBSERVATION_COLUMNS = ["icao", "time", "temp", "vis", "rvr", "ceil", "base", "metar_msg"]
 
@@ -114,7 +114,7 @@ def reject_reason():
         F.when(is_blank(content), F.lit("no_content"))
         .when(parse_ttime(F.col("ttime")).isNull(), F.lit("bad_time"))
         .when(nil_body, F.lit("nil"))
-        .when(~F.trim(content).endswith("="), F.lit("truncated"))
+        .when(~trimmed(content).endswith("="), F.lit("truncated"))
     )
 
 

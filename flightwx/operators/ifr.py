@@ -144,7 +144,8 @@ def role_weather(weather: DataFrame, dims: DataFrame, roles: DataFrame) -> DataF
             F.max(F.when(F.col("role") == r, v)).alias(f"{r}_{name}")
             for r in (DEST_IFR, DEP_IFR, SCENE, APPROACH)
             for name, v in values.items()
-        ]
+        ],
+        *[F.max(F.when(F.col("role") == r, True)).alias(f"{r}_reported") for r in (DEST_IFR, DEP_IFR)],
     )
 
 
@@ -161,7 +162,7 @@ def ifr_criteria(
 
     The sector's VFR decision comes from ``sector_vfr``, or from
     ``sector_vfr_observed`` for sectors that do not use forecasts. All inputs
-    meet on (sector, time); rows missing a value a criterion needs are dropped.
+    meet on (sector, time), and the destination and departure must both have a report then; rows missing a value a criterion needs are dropped.
     """
     conf = dims.filter(F.col("ifr")).select(
         "sector", "use_taf", "cld_ceiling", "cloud_break_min_ft", "apch", "apch_vis_m", "apch_ceiling_ft"
@@ -180,8 +181,9 @@ def ifr_criteria(
         F.col("t2").alias("_alt_t2"),
     )
     scene_label = onscene.select("sector", "time", F.col("vfr_label").alias("_scene_label"))
+    reported = role_weather(weather, dims, roles).filter(F.col(f"{DEST_IFR}_reported") & F.col(f"{DEP_IFR}_reported"))
     joined = (
-        decisions.join(role_weather(weather, dims, roles), ["sector", "time"])
+        decisions.join(reported, ["sector", "time"])
         .join(alts, ["sector", "time"])
         .join(scene_label, ["sector", "time"])
         .join(conf, "sector")

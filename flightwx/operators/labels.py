@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightwx.session import broadcast_if_small
-from flightwx.sources.config import IFR_FLAGS, VFR_KEYS, unique_rules
+from flightwx.sources.config import VFR_KEYS, unique_rules
 
 # The instrument-flight scenarios and the flags each keys on (besides vfr_label and night).
 IFR_SCENARIOS = {
@@ -44,33 +44,24 @@ def lookup_vfr_label(df: DataFrame, rules: DataFrame, scheme: str, night_key: Co
 def apply_decision_table(criteria: DataFrame, rules: DataFrame, scenarios=tuple(IFR_SCENARIOS)) -> DataFrame:
     """Label every criteria row under each IFR scenario.
 
-    A rule matches when its vfr_label and night equal the row's and every
-    flag the rule fills equals the row's flag as 0/1; flags a scenario does
-    not use are NULL in its rules and match anything. A NULL or unlisted key
-    gives a NULL label, and the row stays. Rows fan out once per scenario (an
-    explode of a literal list, not a join), then meet the broadcast rules on
-    (scenario, vfr_label, night) with the flag test as a residual condition.
+    A rule matches when its vfr_label, night and all flags its scenario keys on
+    equal the row's; other flags don't count. A NULL on either side is no
+    match, so an unlisted or incomplete key gives a NULL label. Every row
+    appears once per scenario.
     """
-    keys = ["scheme", "vfr_label", "night", *IFR_FLAGS]
-    table = unique_rules(rules.filter(F.col("scheme").isin(list(scenarios))), keys).select(
-        F.col("scheme").alias("_r_scheme"),
-        F.col("vfr_label").alias("_r_vfr_label"),
-        F.col("night").alias("_r_night"),
-        *[F.col(f).alias(f"_r_{f}") for f in IFR_FLAGS],
-        F.col("label"),
-        F.col("ok").alias("hems_ok"),
-    )
-    rows = criteria.select(
-        "*",
-        F.explode(F.array(*[F.lit(s) for s in scenarios])).alias("scenario"),
-        F.col("night").cast("int").alias("_k_night"),
-    )
-    cond = (
-        (F.col("scenario") == F.col("_r_scheme"))
-        & (F.col("vfr_label") == F.col("_r_vfr_label"))
-        & (F.col("_k_night") == F.col("_r_night"))
-    )
-    for f in IFR_FLAGS:
-        cond = cond & (F.col(f"_r_{f}").isNull() | (as_int(F.col(f)) == F.col(f"_r_{f}")))
-    joined = rows.join(broadcast_if_small(table), cond, "left")
-    return joined.drop("_k_night", *[c for c in table.columns if c.startswith("_r_")])
+    table = rules.filter(F.col("scheme").isin(list(scenarios))).withColumn("_key", _scenario_key(F.col("scheme"), scenarios))
+    table = unique_rules(table.filter(F.col("_key").isNotNull()), ["scheme", "_key"])
+    table = table.select(F.col("scheme").alias("scenario"), "_key", "label", F.col("ok").alias("hems_ok"))
+    rows = criteria.select("*", F.explode(F.array(*[F.lit(s) for s in scenarios])).alias("scenario"))
+    rows = rows.withColumn("_key", _scenario_key(F.col("scenario"), scenarios))
+    joined = rows.join(broadcast_if_small(table), ["scenario", "_key"], "left")
+    return joined.select(*criteria.columns, "scenario", "label", "hems_ok")
+
+
+def _scenario_key(scenario: Column, scenarios: tuple[str, ...]) -> Column:
+    """vfr_label, night and the scenario's flags in one text, NULL if any of them is."""
+    key = F.lit(None).cast("string")
+    for name in scenarios:
+        parts = [F.col("vfr_label"), *(as_int(F.col(f)).cast("string") for f in ("night", *IFR_SCENARIOS[name]))]
+        key = F.when(scenario == name, F.concat(*[x for p in parts for x in (p, F.lit("|"))])).otherwise(key)
+    return key

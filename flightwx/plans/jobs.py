@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightwx.functions.text import trimmed
 from flightwx.operators import audit, decode, forecast, reports, weather
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS, WeatherStages
 from flightwx.session import broadcast_if_small, run_folder
@@ -101,7 +102,7 @@ def sector_config_check(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)
     obs = s.decoded_observations.select("icao").distinct().withColumn("has_obs", F.lit(True))
     taf = decode.decode_forecasts(s.tables.taf_raw).select("icao").distinct().withColumn("has_taf", F.lit(True))
-    pos = s.tables.stations.select(F.upper(F.trim("icao")).alias("icao")).distinct().withColumn("has_position", F.lit(True))
+    pos = s.tables.stations.select(F.upper(trimmed(F.col("icao"))).alias("icao")).distinct().withColumn("has_position", F.lit(True))
     use = s.sector_config.select("sector", "use_taf")
     rows = s.roles.select("sector", "role", "icao").join(broadcast_if_small(use), "sector")
     for flags in (obs, taf, pos):
@@ -548,7 +549,7 @@ def report_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from flightwx.streaming.ingest import ingest_observation_stream
 
     out = run_folder(spark, "report_stream_ingest")
-    return ingest_observation_stream(spark, folder, ArchiveTables(spark, folder).stations, out, pattern="metar_raw.parquet")
+    return ingest_observation_stream(spark, f"{folder}/metar_raw.parquet", ArchiveTables(spark, folder).stations, out)
 
 
 def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -556,7 +557,7 @@ def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from flightwx.streaming.ingest import ingest_forecast_stream
 
     out = run_folder(spark, "forecast_stream_ingest")
-    return ingest_forecast_stream(spark, folder, out, pattern="taf_raw.parquet")
+    return ingest_forecast_stream(spark, f"{folder}/taf_raw.parquet", out)
 
 
 # ---- reference SQL ---------------------------------------------------------------------------------

@@ -20,8 +20,8 @@ criteria AS (
         JOIN conf c ON c.sector = d.sector AND c.ifr
         JOIN alternates a ON a.sector = d.sector AND a.time = d.time
         JOIN onscene o ON o.sector = d.sector AND o.time = d.time
-        LEFT JOIN weather dw ON dw.icao = c.dest_ifr AND dw.time = d.time
-        LEFT JOIN weather pw ON pw.icao = c.dep_ifr AND pw.time = d.time
+        JOIN weather dw ON dw.icao = c.dest_ifr AND dw.time = d.time
+        JOIN weather pw ON pw.icao = c.dep_ifr AND pw.time = d.time
         LEFT JOIN weather sw ON sw.icao = c.scene AND sw.time = d.time
         LEFT JOIN weather aw ON c.apch AND aw.icao = c.apch_wx AND aw.time = d.time
         WHERE d.from_taf = c.use_taf

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightwx.functions.text import station_code, station_list
+from flightwx.functions.text import station_code, station_list, trimmed
 from flightwx.session import broadcast_if_small
 
 # Station roles a sector names, in the order they are listed.
@@ -59,7 +59,7 @@ def clean_sectors(sectors: DataFrame) -> DataFrame:
 
     route = station_list(F.col("vfr_wx"))
     return sectors.select(
-        F.trim(F.col("Sector_no")).alias("sector"),
+        trimmed(F.col("Sector_no")).alias("sector"),
         route.alias("route"),
         F.size(route).alias("n_route"),
         station_code(F.col("sect_wx")).alias("scene"),
@@ -137,7 +137,7 @@ def required_stations(sectors: DataFrame) -> DataFrame:
 
 def one_way_sectors(sectors: DataFrame) -> DataFrame:
     """Sectors whose VFR departure and destination differ (a missing one counts as differing)."""
-    same = F.trim(F.col("dep_vfr")) == F.trim(F.col("dest_vfr"))
+    same = trimmed(F.col("dep_vfr")) == trimmed(F.col("dest_vfr"))
     return sectors.filter(~F.coalesce(same, F.lit(False))).select(
         F.col("Sector_no").alias("sector"), "dep_vfr", "dest_vfr"
     )

@@ -100,3 +100,9 @@ def test_only_prob_tempo_merges(spark):
     df = raw_lines(spark, [("QABC_2018_TAF.dat", 1, "2018-01-03 20:30:00", msg)])
     got = [(r.pos, r.kind, r.vis) for r in decode.decode_forecasts(df).orderBy("pos").collect()]
     assert got == [(0, "MAIN", 8000), (1, "BECMG", 7000), (2, "TEMPO", 3000)]
+
+
+def test_tabs_and_line_ends_are_white_space(spark):
+    lines = [("QABC_2018_METAR.dat", 1, "2018-01-01 00:20:00", "\t"), ("QABC_2018_METAR.dat", 2, "2018-01-01 00:50:00", "QABC 010050Z 11012KT 9999 FEW015 M11/M19 Q1013=\n")]
+    raw = raw_lines(spark, lines)
+    assert {r.seq: r.reason for r in decode.decode_rejects(raw).collect()} == {1: "no_content"}

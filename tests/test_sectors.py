@@ -129,3 +129,20 @@ def test_report_counts_sum_to_n(spark):
     rep = reports.vfr_report(reports.with_month_hour(rows).withColumn("hour", F.lit(0))).first()
     assert rep.n == 4 and rep.n_VFR_OK == 2 and rep.VFR_OK == 0.5
     assert sum(rep[c] for c in reports.VFR_CLASSES) == 3
+
+
+def test_incomplete_rule_beside_a_full_one_labels_nothing(spark):
+    ifr_rules = spark.createDataFrame([], IFR_RULES)
+    row = dict.fromkeys(ifr_rules.columns)
+    row |= {"scenario": "IFR0", "vfr_label": "DAY_BELOW_VFR", "night": 0, "ifr_limit": 1, "t7": 1, "alternate7": 1, "cld_break": 1, "label": "DAY_HEMS_IFR", "hems_ok": 1}
+    half = row | {"t7": None, "label": "DAY_BELOW_IFR", "hems_ok": 0}
+    given = spark.createDataFrame([tuple(r[c] for c in ifr_rules.columns) for r in (row, half)], ifr_rules.schema)
+    rules = config.load_decision_tables(spark.createDataFrame([], VFR_RULES), given)
+    flags = {c: c in ("ifr_limit", "t7", "alternate7", "cld_break") for c in ifr.CRITERIA}
+    cold = flags | {"t7": False}
+    crit = spark.createDataFrame(
+        [("S", t, "DAY_BELOW_VFR", False, *(f[c] for c in ifr.CRITERIA)) for t, f in ((T1, flags), (T2, cold))],
+        "sector string, time timestamp_ntz, vfr_label string, night boolean, " + ", ".join(f"{c} boolean" for c in ifr.CRITERIA),
+    )
+    got = [(r.time, r.label) for r in labels.apply_decision_table(crit, rules, ("IFR0",)).orderBy("time").collect()]
+    assert got == [(T1, "DAY_HEMS_IFR"), (T2, None)]
