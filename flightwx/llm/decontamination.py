@@ -20,6 +20,8 @@ STEP = 4
 SHARE = 50  # % of an item's windows that must be found
 
 NUMBER, NAME, UNIT = "0", "1", "2"  # the placeholders; no digit is left in a template
+# Capitals up to the Cyrillic ones, and their small letters. lower() takes minutes for a long text with accents.
+_CASES = tuple("".join(x) for x in zip(*((chr(c), chr(c).lower()) for c in range(65, 0x530) if len(chr(c).lower()) == 1 and chr(c).isupper())))
 UNITS = "mm|cm|m|km|g|kg|mg|t|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|euros?|dollars?|cents?|percent|%|°C|°F"
 
 
@@ -32,14 +34,24 @@ def _template(text: Column) -> Column:
     """The words of ``text`` with placeholders, one for each word."""
     text = F.regexp_replace(text, r"\p{N}+", NUMBER)
     text = F.regexp_replace(text, rf"(?<=(?:^|[^\p{{L}}\p{{N}}]){NUMBER}[^\p{{L}}\p{{N}}%°]{{0,2}})(?:{UNITS})(?![\p{{L}}\p{{N}}])", f" {UNIT} ")
-    return _words(F.lower(F.regexp_replace(text, r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+", NAME)))
+    return _words(F.translate(F.regexp_replace(text, r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+", NAME), *_CASES))
 
 
-def _windows(words: Column, size: Column | int, step: int) -> Column:
-    """Hashes of the windows that start at every ``step``-th word."""
+def _windows(words: Column, size: int, step: int) -> Column:
+    """Hashes of the windows of ``size`` words that start at every ``step``-th word.
+
+    Words are fetched one by one, since slicing would copy the whole text for every window.
+    """
     last = F.size(words) - size
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, size)))
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(size))))
+
+
+def _listed(items: DataFrame, size: int) -> DataFrame:
+    """All windows of ``items``, without those that placeholders fill by more than half; they say nothing about a text."""
+    rows = items.select("item_id", "n", "words", F.posexplode(_windows(F.col("words"), size, 1)).alias("at", "hash"))
+    blanks = F.size(F.filter(F.slice("words", F.col("at") + 1, size), lambda w: w.isin(NUMBER, NAME, UNIT)))
+    return rows.where(blanks * 2 <= size).select("item_id", "n", F.lit(size).alias("width"), "at", "hash")
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -52,23 +64,23 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", F.col("text").alias("item_text"), _template(F.col("text")).alias("words"))
     items = stored(items.where("item_id IS NOT NULL AND size(words) > 0").withColumn("n", F.size("words")), "items")
     short = F.col("n") < WINDOW + STEP - 1
-    width = F.when(short, F.col("n")).otherwise(WINDOW)
-    lists = items.select("item_id", "n", width.alias("width"), F.posexplode(F.transform(F.sequence(F.lit(1), F.col("n") - width + 1), lambda i: F.slice("words", i, width))).alias("at", "window"))
-    # A window of placeholders alone says nothing about its text.
-    lists = lists.where(F.size(F.filter("window", lambda w: w.isin(NUMBER, NAME, UNIT))) * 2 <= F.col("width"))
-    lists = stored(lists.select("item_id", "n", "width", "at", F.xxhash64("window").alias("hash")).distinct(), "windows")
+    sizes = [n for (n,) in items.where(short).select("n").distinct().collect()]
+    lists = _listed(items.where(~short), WINDOW)
+    for n in sizes:
+        lists = lists.union(_listed(items.where(F.col("n") == n), n))
+    lists = stored(lists.distinct(), "windows")
 
     # The explode keeps the optimizer from working the template out again for every window.
     words = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array(_template(F.col("text")))).alias("words"))
     found = words.select("doc_id", F.posexplode(_windows(F.col("words"), WINDOW, STEP)).alias("nth", "hash"))
     found = found.select("doc_id", F.lit(WINDOW).alias("width"), (F.col("nth") * STEP).alias("place"), "hash")
-    for (n,) in items.where(short).select("n").distinct().collect():
+    for n in sizes:
         whole = words.select("doc_id", F.posexplode(_windows(F.col("words"), n, 1)).alias("place", "hash"))
         found = found.union(whole.select("doc_id", F.lit(n).alias("width"), "place", "hash"))
     hits = found.join(broadcast_ids(lists), ["hash", "width"])
     # Windows of one occurrence have the same distance from the item's.
     hits = hits.groupBy("doc_id", "item_id", "n", "width", (F.col("place") - F.col("at")).alias("start")).agg(F.count_distinct("place").alias("windows"))
-    expected = F.when(F.col("width") < WINDOW, 1).otherwise(F.greatest(F.lit(1), F.floor((F.col("n") - F.col("width") + 1) / STEP)))
+    expected = F.when(F.col("n") < WINDOW + STEP - 1, 1).otherwise(F.greatest(F.lit(1), F.floor((F.col("n") - F.col("width") + 1) / STEP)))
     hits = stored(hits.where(F.col("windows") * 100 >= expected * SHARE), "hits")
 
     # The words behind the placeholders, side by side.
