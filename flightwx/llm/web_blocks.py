@@ -129,6 +129,14 @@ LABELLED = """
 2 0.0 70 0.0 30 0.0  0 0 0  1
 30 0.0 2 0.0  1 0.0  0 0 0  1
 1 0.0 30 0.0 20 0.0  0 0 0  1
+80 0.0 1 1.0 3 0.0  0 0 0  1
+3 0.0 80 0.0 0 0.0  0 0 0  1
+90 0.0 0 0.0 0 0.0  0 0 0  1
+12 0.0 0 0.0 60 0.0  0 0 0  1
+60 0.0 12 0.0 0 0.0  0 0 0  1
+1 0.0 1 0.0 1 0.0  0 0 0  1
+30 0.0 30 0.0 30 0.0  0 0 1  0
+1 0.0 5 0.0 2 0.0  0 0 1  0
 """
 
 
