@@ -322,6 +322,15 @@ def vfr_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def vfr_report_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """The visual-flight report from observations alone, for every sector, stored whole and per sector."""
+    out = run_folder(spark, "vfr_report_observed")
+    report = store.write_table(_stages(spark, folder).vfr_report_observed, f"{out}/report")
+    store.write_csv(report, f"{out}/report_csv")
+    store.write_per_sector_csv(report, f"{out}/report_by_sector")
+    return report
+
+
 def onscene_report(spark: SparkSession, folder: str) -> DataFrame:
     """Visual-flight classes at the scene station per sector, month and hour."""
     return _stages(spark, folder).onscene_report

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 def write_station_table(df: DataFrame, path: str, partition_col: str = "icao") -> None:
     """Write ``df`` partitioned by station, replacing only the partitions present in ``df``.
 
-    Rows are clustered by station before the write, so each task writes few
-    files per station instead of one file per station per task.
+    Rows are dealt by station and month before the write: few files per station,
+    and several tasks share a station with a long history.
     """
     (
-        df.repartition(partition_col)
+        df.repartition(partition_col, F.date_trunc("month", "time"))
         .sortWithinPartitions(partition_col, "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
