@@ -14,10 +14,11 @@ IFR_SAMPLE_ROWS = 500
 SAMPLE_COLUMNS = ["kind", "sector", "time", "scenario", "icao", "label", "tod_text"]
 
 
-def vfr_audit(decisions: DataFrame, station_flags: DataFrame, roles: DataFrame) -> DataFrame:
+def vfr_audit(decisions: DataFrame, station_flags: DataFrame, roles: DataFrame, daylight: str = "night") -> DataFrame:
     """Each labelled sector decision beside every route station's measures and raw observation.
 
-    ``station_flags`` must carry the measures (``station_vfr_flags(..., keep_measures=True)``).
+    ``station_flags`` must carry the measures (``station_vfr_flags(..., keep_measures=True)``);
+    ``daylight`` names the decisions' column for night or the time of day.
     """
     route = broadcast_if_small(roles.filter(F.col("role") == ROUTE).select("sector", "icao"))
     evidence = station_flags.join(route, "icao").select(
@@ -30,7 +31,7 @@ def vfr_audit(decisions: DataFrame, station_flags: DataFrame, roles: DataFrame)
         "metar_msg",
     )
     labelled = decisions.filter(F.col("vfr_label").isNotNull()).select(
-        "sector", "time", "night", "vfr_3000", "vfr_2000", "vfr_500", "vfr_night", "vfr_night_few_cloud", "vfr_label"
+        "sector", "time", daylight, "vfr_3000", "vfr_2000", "vfr_500", "vfr_night", "vfr_night_few_cloud", "vfr_label"
     )
     return (
         labelled.join(evidence, ["sector", "time"])
@@ -42,7 +43,7 @@ def vfr_audit(decisions: DataFrame, station_flags: DataFrame, roles: DataFrame)
             "ceil",
             "base",
             "metar_msg",
-            "night",
+            daylight,
             "vfr_3000",
             "vfr_2000",
             "vfr_500",
@@ -54,6 +55,13 @@ def vfr_audit(decisions: DataFrame, station_flags: DataFrame, roles: DataFrame)
     )
 
 
+def three_state_audit(decisions: DataFrame, station_flags: DataFrame, roles: DataFrame) -> DataFrame:
+    """As ``vfr_audit`` for decisions that keep day, sunset and night apart, named in ``tod_text``."""
+    rows = vfr_audit(decisions, station_flags, roles, daylight="time_of_day")
+    names = F.element_at(F.array(*(F.lit(n) for n in ("DAY", "SUNSET", "NIGHT"))), F.col("time_of_day") + 1)
+    return rows.withColumn("time_of_day", names).withColumnRenamed("time_of_day", "tod_text")
+
+
 def ifr_audit(labelled: DataFrame, criteria: DataFrame, weather: DataFrame, roles: DataFrame) -> DataFrame:
     """IFR0 and IFR3 labels of IFR sectors beside their criteria and the first two alternates' raw reports."""
     alts = roles.filter((F.col("role") == ALTERNATE) & (F.col("pos") < 2)).groupBy("sector").agg(
@@ -109,6 +117,19 @@ def _sample_key(seed: int, *cols):
 
 
 def audit_sample_vfr(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIMES) -> DataFrame:
+    """Per sector, the audit rows of ``sampled_times`` in the form all samples share."""
+    return sampled_times(audit, seed, n_times).select(
+        F.lit("vfr").alias("kind"),
+        "sector",
+        "time",
+        F.lit(None).cast("string").alias("scenario"),
+        "icao",
+        F.col("vfr_label").alias("label"),
+        _tod_text(F.col("night")).alias("tod_text"),
+    )
+
+
+def sampled_times(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIMES) -> DataFrame:
     """Per sector, every audit row of up to ``n_times`` times chosen by a seeded hash.
 
     The per-sector top-k runs as a window group limit, which Spark applies
@@ -120,16 +141,7 @@ def audit_sample_vfr(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIME
         "_r", F.row_number().over(Window.partitionBy("sector").orderBy(_sample_key(seed, F.col("sector"), F.col("time")), "time"))
     )
     chosen = ranked.filter(F.col("_r") <= n_times).select("sector", "time")
-    rows = audit.join(chosen, ["sector", "time"], "left_semi")
-    return rows.select(
-        F.lit("vfr").alias("kind"),
-        "sector",
-        "time",
-        F.lit(None).cast("string").alias("scenario"),
-        "icao",
-        F.col("vfr_label").alias("label"),
-        _tod_text(F.col("night")).alias("tod_text"),
-    )
+    return audit.join(chosen, ["sector", "time"], "left_semi")
 
 
 def audit_sample_ifr(audit: DataFrame, seed: int, n_rows: int = IFR_SAMPLE_ROWS) -> DataFrame:

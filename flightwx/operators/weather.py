@@ -38,13 +38,9 @@ NIGHT_MIN_VIS, NIGHT_MIN_CEIL = 3000, 1200
 FLAG_NAMES = ("vfr_3000", "vfr_2000", "vfr_500", "vfr_night", "vfr_night_few_cloud")
 
 
-def weather_join(observations: DataFrame, worst_case: DataFrame) -> DataFrame:
-    """Each observation (with time_of_day) beside the worst-case forecast of the same station and time.
-
-    A left equi-join on (icao, time): both sides shuffle on that fine-grained
-    key, so a station with many reports does not concentrate in one task.
-    """
-    obs = observations.select(
+def observed_weather(observations: DataFrame) -> DataFrame:
+    """Observations under the weather table's names, without forecasts."""
+    return observations.select(
         "icao",
         "time",
         "temp",
@@ -55,6 +51,15 @@ def weather_join(observations: DataFrame, worst_case: DataFrame) -> DataFrame:
         "time_of_day",
         "metar_msg",
     )
+
+
+def weather_join(observations: DataFrame, worst_case: DataFrame) -> DataFrame:
+    """Each observation (with time_of_day) beside the worst-case forecast of the same station and time.
+
+    A left equi-join on (icao, time): both sides shuffle on that fine-grained
+    key, so a station with many reports does not concentrate in one task.
+    """
+    obs = observed_weather(observations)
     taf = worst_case.select("icao", "time", *FORECAST_VALUES, "taf_msg")
     return obs.join(taf, ["icao", "time"], "left").select(*WEATHER_COLUMNS)
 
@@ -72,18 +77,18 @@ def station_vfr_flags(weather: DataFrame, keep_measures: bool = False) -> DataFr
     """Visual minima per station and time, for the observation and for the 0-hour forecast.
 
     Rows without observed vis, ceiling or base are dropped; forecast flags may
-    be NULL. ``keep_measures`` also keeps the observed vis, ceiling, base and
+    be NULL, and a table without forecasts gives none. ``keep_measures`` also keeps the observed vis, ceiling, base and
     message, for decisions and audits that need the evidence.
     """
     extra = ["metar_vis", "metar_ceil", "metar_base", "metar_msg"] if keep_measures else []
     complete = weather.dropna(subset=["metar_vis", "metar_ceil", "metar_base"])
     obs = vfr_tests(F.col("metar_vis"), F.col("metar_ceil"), F.col("metar_base"))
-    taf = vfr_tests(F.col("taf0h_vis"), F.col("taf0h_ceil"), F.col("taf0h_base"))
+    taf = vfr_tests(F.col("taf0h_vis"), F.col("taf0h_ceil"), F.col("taf0h_base")) if "taf0h_vis" in weather.columns else {}
     return complete.select(
         "icao",
         "time",
         *[obs[n].alias(n) for n in FLAG_NAMES],
-        *[taf[n].alias(f"taf_{n}") for n in FLAG_NAMES],
+        *[test.alias(f"taf_{n}") for n, test in taf.items()],
         "time_of_day",
         *extra,
     )

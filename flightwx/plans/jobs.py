@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.functions.text import trimmed
-from flightwx.operators import audit, decode, forecast, reports, weather
+from flightwx.operators import audit, decode, forecast, losses, reports, verification, weather
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS, WeatherStages
 from flightwx.session import broadcast_if_small, run_folder
 from flightwx.sources import archive, config, store
@@ -411,6 +411,46 @@ def validation_sample_run(spark: SparkSession, folder: str, seed: int = 7) -> Da
     return sample.select(*audit.SAMPLE_COLUMNS)
 
 
+def three_state_validation_run(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """Day, sunset and night decisions beside their stations' observations; stores them and a review sample per sector."""
+    out = run_folder(spark, "three_state_validation_run")
+    rows = _stages(spark, folder).three_state_audit
+    rows.write.partitionBy("sector").parquet(f"{out}/audit")
+    kept = spark.read.schema(rows.schema).parquet(f"{out}/audit").select(*rows.columns)
+    store.write_per_sector_csv(audit.sampled_times(kept, seed), f"{out}/sample_by_sector")
+    return kept
+
+
+# ---- losses and forecast quality -------------------------------------------------------------------
+
+
+def sector_data_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation times that each sector loses before a decision is made, per month and reason."""
+    s = _stages(spark, folder)
+    return losses.sector_data_loss(s.weather, s.roles, s.sector_config)
+
+
+def limiting_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each route station keeps its sector below each visual minimum, alone or with others."""
+    s = _stages(spark, folder)
+    return losses.limiting_stations(s.observed_flags, s.roles)
+
+
+def grounded_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken spells in which a sector could not be flown, per IFR scenario."""
+    return losses.grounded_spells(_stages(spark, folder).labelled)
+
+
+def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Worst-case forecasts against what was then observed, per station, flight length and visual minimum."""
+    return verification.forecast_verification(_stages(spark, folder).weather)
+
+
+def forecast_amendment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How often an amendment changed the worst-case values of its forecast, per station and month."""
+    return verification.forecast_amendment_effect(ArchiveTables(spark, folder).spread("taf_raw"))
+
+
 # ---- end-to-end runs ------------------------------------------------------------------------------
 
 

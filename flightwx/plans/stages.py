@@ -183,6 +183,15 @@ class WeatherStages:
     def station_flags(self) -> DataFrame:
         return weather.station_vfr_flags(self.weather)
 
+    @cached_property
+    def observed_weather(self) -> DataFrame:
+        return weather.observed_weather(self.observations)
+
+    @cached_property
+    def observed_flags(self) -> DataFrame:
+        """Station flags for decisions from observations alone; no forecast is read for them."""
+        return weather.station_vfr_flags(self.observed_weather)
+
     @cached_property
     def station_flags_with_measures(self) -> DataFrame:
         return weather.station_vfr_flags(self.weather, keep_measures=True)
@@ -196,16 +205,16 @@ class WeatherStages:
     @cached_property
     def sector_vfr_observed(self) -> DataFrame:
         return self._stored(
-            "sector_vfr_observed", lambda: sectors.sector_vfr_observed(self.station_flags, self.roles, self.rules)
+            "sector_vfr_observed", lambda: sectors.sector_vfr_observed(self.observed_flags, self.roles, self.rules)
         )
 
     @cached_property
     def sector_vfr_three_state(self) -> DataFrame:
-        return sectors.sector_vfr_three_state(self.weather, self.roles, self.rules)
+        return sectors.sector_vfr_three_state(self.observed_weather, self.roles, self.rules)
 
     @cached_property
     def onscene_vfr(self) -> DataFrame:
-        return sectors.onscene_vfr(self.station_flags, self.roles, self.sector_vfr_observed, self.rules)
+        return sectors.onscene_vfr(self.observed_flags, self.roles, self.sector_vfr_observed, self.rules)
 
     @cached_property
     def report_decisions(self) -> DataFrame:
@@ -335,6 +344,11 @@ class WeatherStages:
     def vfr_audit(self) -> DataFrame:
         return audit.vfr_audit(self.sector_vfr, self.station_flags_with_measures, self.roles)
 
+    @cached_property
+    def three_state_audit(self) -> DataFrame:
+        flags = weather.station_vfr_flags(self.observed_weather, keep_measures=True)
+        return audit.three_state_audit(self.sector_vfr_three_state, flags, self.roles)
+
     @cached_property
     def ifr_audit(self) -> DataFrame:
         ifr_sectors = broadcast_if_small(self.sector_config.filter(F.col("ifr")).select("sector"))

@@ -92,27 +92,12 @@ def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-_KNOWN_COUNTS: dict[tuple[int, int], int] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast join only after proving the side is small.
 
     The row count is taken on the (configuration-sized) table itself, at most
-    ``max_rows + 1`` rows; a table over the bound is returned unhinted, so
-    Spark plans a shuffle join. Counts are remembered per session and
-    semantic plan, so the same configuration subset is counted once however
-    many operators join it.
+    ``max_rows + 1`` rows, each time it is joined, since a table may grow in
+    between; one over the bound is returned unhinted, so Spark plans a shuffle
+    join.
     """
-    key = (id(df.sparkSession), df._jdf.queryExecution().analyzed().semanticHash())
-    n = _KNOWN_COUNTS.get(key)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _KNOWN_COUNTS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder, cutting lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
