@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightwx.functions.solar import J2000_TO_2018, days_since_j2000, is_light
+from flightwx.functions.solar import J2000_TO_2018, TWILIGHT_ALTITUDE, altitude_deg, days_since_j2000, is_light
 from flightwx.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 DAY, SUNSET, NIGHT = 0, 1, 2
 
 CALENDAR_YEAR = 2018
 MINUTES_PER_DAY = 1440
-# The calendar scans the year in coarse steps, then each step that changes
-# minute by minute. Two crossings less than a step apart can hide in one step.
+# The calendar scans the year in coarse steps, then minute by minute each step
+# in which the sun is fast enough to reach the twilight altitude.
 COARSE_STEP_MINUTES = 5
+DEGREES_PER_MINUTE = 0.26  # a little more than the sun's altitude can change
 CALENDAR_DAYS = 365
 
 
@@ -45,9 +46,9 @@ def twilight_calendar(stations: DataFrame, partitions: int | None = None) -> Dat
     ).select("icao", "lat", "lon", (F.col("day") * steps_per_day + F.col("step")).alias("k"))
     lat, lon = F.col("lat"), F.col("lon")
     m0 = F.col("k") * COARSE_STEP_MINUTES
-    changing = coarse.filter(
-        is_light(_n_at_minute(m0), lat, lon) != is_light(_n_at_minute(m0 + COARSE_STEP_MINUTES), lat, lon)
-    )
+    ends = (_n_at_minute(m0), _n_at_minute(m0 + COARSE_STEP_MINUTES))
+    there, back = (F.abs(altitude_deg(n, lat, lon) - TWILIGHT_ALTITUDE) for n in ends)
+    changing = coarse.filter(there + back <= DEGREES_PER_MINUTE * COARSE_STEP_MINUTES)
     fine = changing.select(
         "icao", "lat", "lon", "k", F.explode(F.sequence(F.lit(1), F.lit(COARSE_STEP_MINUTES))).alias("j")
     ).select("icao", "lat", "lon", (F.col("k") * COARSE_STEP_MINUTES + F.col("j")).alias("minute"))

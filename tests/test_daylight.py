@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from flightwx.functions import solar
 from flightwx.operators import daylight
 
 
@@ -59,3 +62,18 @@ def test_exact_dawn_is_night_and_leap_day_reads_as_first_of_march(spark):
     )
     got = [r.time_of_day for r in daylight.with_time_of_day(obs, cal, station_count=1).orderBy("time").collect()]
     assert got == [2, 2]
+
+
+def test_twilight_of_a_few_minutes_is_found(spark):
+    """Where the midsummer sun only just dips below the twilight altitude, as a scan of every minute shows."""
+    stations = spark.createDataFrame([(f"Q{i:03d}", 60.56 + i * 0.0004, 25.0) for i in range(20)], "icao string, lat double, lon double")
+    start = F.lit("2018-06-15 00:00:00").cast("timestamp_ntz")
+    minutes = stations.select("*", F.explode(F.sequence(F.lit(0), F.lit(14 * 1440))).alias("m"))
+    minutes = minutes.withColumn("time", F.timestamp_add("MINUTE", F.col("m"), start))
+    n = solar.days_since_j2000(F.col("time"))
+    lat, lon = F.col("lat"), F.col("lon")
+    now, before = solar.is_light(n, lat, lon), solar.is_light(n - F.lit(1 / 1440), lat, lon)
+    want = sorted((r.icao, r.time) for r in minutes.filter("m > 0").filter(now != before).select("icao", "time").collect())
+    found = daylight.twilight_calendar(stations).filter((F.col("time") > start) & (F.col("time") <= F.timestamp_add("DAY", F.lit(14), start)))
+    assert sorted((r.icao, r.time) for r in found.select("icao", "time").collect()) == want
+    assert any(a[0] == b[0] and (b[1] - a[1]).total_seconds() < 300 for a, b in zip(want, want[1:]))
