@@ -5,7 +5,8 @@ a placeholder of its kind. Windows of the benchmark's templates are joined by
 hash to every fourth window of a document's, which is enough to meet any item
 of ``WINDOW + STEP - 1`` words or more. Where enough windows of an item line up
 in a document, its placeholders must have been filled consistently: one value
-of the item stands for one value of the document throughout.
+of the item stands for one value of the document throughout. Items with windows
+that are mostly placeholders are looked up by their own words as well.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, r"[^\p{L}\p{N}%°]+"), lambda w: w != "")
 
 
+def _plain(text: Column) -> Column:
+    """Words in lower case."""
+    return _words(F.translate(text, *_CASES))
+
+
 def _template(text: Column) -> Column:
     """The words of ``text`` with placeholders, one for each word."""
     text = F.regexp_replace(text, r"\p{N}+", NUMBER)
@@ -47,41 +53,54 @@ def _windows(words: Column, size: int, step: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(size))))
 
 
-def _listed(items: DataFrame, size: int) -> DataFrame:
-    """All windows of ``items``, without those that placeholders fill by more than half; they say nothing about a text."""
-    rows = items.select("item_id", "n", "words", F.posexplode(_windows(F.col("words"), size, 1)).alias("at", "hash"))
-    blanks = F.size(F.filter(F.slice("words", F.col("at") + 1, size), lambda w: w.isin(NUMBER, NAME, UNIT)))
-    return rows.where(blanks * 2 <= size).select("item_id", "n", F.lit(size).alias("width"), "at", "hash")
+def _listed(items: DataFrame) -> DataFrame:
+    """All windows of ``items``, an item of fewer than ``WINDOW + STEP - 1`` words being one, with the share of ``blanks`` in %."""
+    width = F.when(F.col("n") < WINDOW + STEP - 1, F.col("n")).otherwise(WINDOW)
+    rows = items.select("item_id", "n", "words", width.alias("width")).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n") - F.col("width"))))
+    rows = rows.withColumn("part", F.slice("words", F.col("at") + 1, F.col("width")))
+    blanks = F.size(F.filter("part", lambda w: w.isin(NUMBER, NAME, UNIT))) * 100 / F.col("width")
+    hashes = F.coalesce(*(F.when(F.col("width") == k, F.xxhash64(*(F.get("part", F.lit(i)) for i in range(k)))) for k in range(1, WINDOW + STEP - 1)))
+    return rows.select("item_id", "n", "width", "at", hashes.alias("hash"), blanks.alias("blanks"))
+
+
+def _occurrences(words: DataFrame, lists: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id``, ``n``, ``start`` and ``windows`` where enough windows of an item in ``lists`` line up in the ``words`` of a document."""
+    found = None
+    for (width, whole) in sorted(lists.select("width", F.col("n") < WINDOW + STEP - 1).distinct().collect()):
+        step = 1 if whole else STEP
+        rows = words.select("doc_id", F.posexplode(_windows(F.col("words"), width, step)).alias("nth", "hash"))
+        rows = rows.select("doc_id", F.lit(width).alias("width"), F.lit(whole).alias("whole"), (F.col("nth") * step).alias("place"), "hash")
+        found = found.union(rows) if found else rows
+    if found is None:
+        found = words.select("doc_id", F.lit(0).alias("width"), F.lit(True).alias("whole"), F.lit(0).alias("place"), F.lit(0).cast("long").alias("hash")).limit(0)
+    lists = lists.select("item_id", "n", "width", (F.col("n") < WINDOW + STEP - 1).alias("whole"), "at", "hash")
+    hits = found.join(broadcast_ids(lists), ["hash", "width", "whole"])
+    # Windows of one occurrence have the same distance from the item's.
+    hits = hits.groupBy("doc_id", "item_id", "n", "width", (F.col("place") - F.col("at")).alias("start")).agg(F.count_distinct("place").alias("windows"))
+    expected = F.when(F.col("n") < WINDOW + STEP - 1, 1).otherwise(F.greatest(F.lit(1), F.floor((F.col("n") - F.col("width") + 1) / STEP)))
+    return stored(hits.where(F.col("windows") * 100 >= expected * SHARE).drop("width"), "hits")
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``windows`` (those found) for every document that holds an item of ``benchmark``.
 
     Clean documents give no row. Items of fewer than ``WINDOW + STEP - 1`` words
-    are looked up whole, at every word. Null and wordless texts match nothing;
-    an item or document that is repeated under one id counts once.
+    are looked up whole, at every word. Windows that placeholders fill by more
+    than half say nothing about a text, so items with such windows are also
+    looked up by their own words. Null and wordless texts match nothing; an item
+    or document that is repeated under one id counts once.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text"), _template(F.col("text")).alias("words"))
     items = stored(items.where("item_id IS NOT NULL AND size(words) > 0").withColumn("n", F.size("words")), "items")
-    short = F.col("n") < WINDOW + STEP - 1
-    sizes = [n for (n,) in items.where(short).select("n").distinct().collect()]
-    lists = _listed(items.where(~short), WINDOW)
-    for n in sizes:
-        lists = lists.union(_listed(items.where(F.col("n") == n), n))
-    lists = stored(lists.distinct(), "windows")
-
-    # The explode keeps the optimizer from working the template out again for every window.
-    words = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array(_template(F.col("text")))).alias("words"))
-    found = words.select("doc_id", F.posexplode(_windows(F.col("words"), WINDOW, STEP)).alias("nth", "hash"))
-    found = found.select("doc_id", F.lit(WINDOW).alias("width"), (F.col("nth") * STEP).alias("place"), "hash")
-    for n in sizes:
-        whole = words.select("doc_id", F.posexplode(_windows(F.col("words"), n, 1)).alias("place", "hash"))
-        found = found.union(whole.select("doc_id", F.lit(n).alias("width"), "place", "hash"))
-    hits = found.join(broadcast_ids(lists), ["hash", "width"])
-    # Windows of one occurrence have the same distance from the item's.
-    hits = hits.groupBy("doc_id", "item_id", "n", "width", (F.col("place") - F.col("at")).alias("start")).agg(F.count_distinct("place").alias("windows"))
-    expected = F.when(F.col("n") < WINDOW + STEP - 1, 1).otherwise(F.greatest(F.lit(1), F.floor((F.col("n") - F.col("width") + 1) / STEP)))
-    hits = stored(hits.where(F.col("windows") * 100 >= expected * SHARE), "hits")
+    lists = stored(_listed(items).distinct(), "windows")
+    literal = items.join(F.broadcast(lists.where("blanks > 50").select("item_id", "n").distinct()), ["item_id", "n"], "left_semi")
+    literal = literal.select("item_id", _plain(F.col("item_text")).alias("words")).withColumn("n", F.size("words"))
+    literal = stored(_listed(literal).distinct(), "literal_windows")
+
+    # The explode keeps the optimizer from working the words out again for every window.
+    known = docs.where("doc_id IS NOT NULL")
+    hits = _occurrences(known.select("doc_id", F.explode(F.array(_template(F.col("text")))).alias("words")), lists.where("blanks <= 50"))
+    copies = _occurrences(known.select("doc_id", F.explode(F.array(_plain(F.col("text")))).alias("words")), literal)
 
     # The words behind the placeholders, side by side.
     both = docs.select("doc_id", "text").join(broadcast_ids(hits.select("doc_id").distinct()), "doc_id", "left_semi").join(broadcast_ids(hits), "doc_id")
@@ -93,7 +112,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.item, s.doc))))
     one_each = pairs - F.size(F.array_distinct(F.transform("slots", lambda s: s.item)))
     # The words at an occurrence's ends may differ, so one slot may.
-    return both.where(one_each <= 1).groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"))
+    alike = both.where(one_each <= 1).select("doc_id", "item_id", "windows").union(copies.select("doc_id", "item_id", "windows"))
+    return alike.groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -115,6 +115,13 @@ def test_benchmark_found_with_other_numbers_and_names(spark):
     assert {(0, 1), (1, 1)} <= got and not {d for d, _ in got} & {2, 9000, 9001, 9002}
 
 
+def test_short_questions_of_names_and_numbers_are_found(spark):
+    texts = ["When was Albert Einstein born?", "What is 7 + 5?", "Is Paris in France?", "Which of Rome, Oslo, Paris, Bonn, Kyiv, Riga, Lima, Cairo, Delhi and Quito is in Peru?"]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = documents(spark, [prose(k, 30 + k) + ". " + t + " " + prose(k + 50, 30) for k, t in enumerate(texts)] + ["It is 7 or 5. Is Rome in Italy?"])
+    assert {(r.doc_id, r.item_id) for r in find_benchmark(docs, benchmark).collect()} == {(k, k) for k in range(4)}
+
+
 def test_packing_is_a_gapless_exact_round_trip(spark):
     texts = [prose(k, 5 + 37 * k % 900) for k in range(40)] + ["", prose(3, 2000)]
     rows = pack(documents(spark, texts, odd=False), length=256).collect()
