@@ -20,9 +20,10 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 _NEVER_CLOSED = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ASIDE_TAGS = frozenset("nav aside footer form menu dialog".split())
 _MAIN_TAGS = frozenset("article main".split())
+_WHOLE_TAGS = _MAIN_TAGS | {"html", "body"}  # their names tell what else the page has, as in "has-sidebar"
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter"
+    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
@@ -78,7 +79,7 @@ def text_blocks(page: str) -> list[Block]:
                 stack.pop()  # a new one ends the last
             above = stack[-1] if stack else ("", False, False)
             names = " ".join("".join(g) for g in _NAMED.findall(attributes)) if attributes else ""
-            aside = above[1] or name in _ASIDE_TAGS or name == "header" and not above[2] or bool(names and _ASIDE_NAMES.search(names))
+            aside = above[1] or name in _ASIDE_TAGS or name == "header" and not above[2] or bool(names and name not in _WHOLE_TAGS and _ASIDE_NAMES.search(names))
             if name not in ("p", "li") or aside != above[1]:
                 stack.append((name, aside, above[2] or name in _MAIN_TAGS))
     texts.append(page[at:])

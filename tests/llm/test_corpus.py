@@ -192,6 +192,14 @@ def test_article_text_without_the_rest(spark):
     assert web_blocks.main_text(plain).startswith("word word")
 
 
+@pytest.mark.parametrize("names", ["single-post has-sidebar", "no-comments", "nav-closed"])
+def test_names_of_the_whole_page_leave_its_article(names):
+    text = "word " * 80
+    for page in (f"<html class='{names}'><body class='{names}'><div>{text}</div>", f"<body id='{names}'><main class='{names}'><article class='{names}'><p>{text}</article></main>"):
+        assert web_blocks.main_text(page + "<div class='sidebar'>Other news of the day</div>") == text.strip()
+    assert web_blocks.main_text(f"<div class='page has-sidebar'><p>{text}</div>") == text.strip()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [], odd=False)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
