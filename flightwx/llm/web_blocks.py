@@ -11,7 +11,8 @@ import numpy as np
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|title|noscript|template|textarea|select|svg|iframe|button)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.IGNORECASE | re.DOTALL,

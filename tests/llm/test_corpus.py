@@ -200,6 +200,12 @@ def test_names_of_the_whole_page_leave_its_article(names):
     assert web_blocks.main_text(f"<div class='page has-sidebar'><p>{text}</div>") == text.strip()
 
 
+def test_text_after_icons_and_custom_elements_stays():
+    text = "word " * 80
+    page = f"<p>{text}<svg class='icon' viewBox=\"0 0 9 9\"/>one</p><button-group><p>two {text}</p></button-group><select-box></select-box><p>three <svg><path d='M0'/>icon</svg>{text}"
+    assert web_blocks.main_text(page).split("\n") == [f"{text}one", f"two {text}".strip(), f"three {text}".strip()]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [], odd=False)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
