@@ -23,7 +23,9 @@ SHARE = 50  # % of an item's windows that must be found
 NUMBER, NAME, UNIT = "0", "1", "2"  # the placeholders; no digit is left in a template
 # Capitals up to the Cyrillic ones, and their small letters. lower() takes minutes for a long text with accents.
 _CASES = tuple("".join(x) for x in zip(*((chr(c), chr(c).lower()) for c in range(65, 0x530) if len(chr(c).lower()) == 1 and chr(c).isupper())))
-UNITS = "mm|cm|m|km|g|kg|mg|t|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|euros?|dollars?|cents?|percent|%|°C|°F"
+UNITS = "mm cm m km g kg mg t l ml s min h hour hours minute minutes second seconds day days week weeks month months year years mile miles feet inches pound pounds euro euros dollar dollars cent cents percent % °C °F".split()
+# A number, a capitalised word or another word; a unit that is glued to its number is a word of its own.
+_VALUE = r"\p{N}++|\p{Lu}\p{Ll}\p{L}*+|[\p{L}%°]++"
 
 
 def _words(text: Column) -> Column:
@@ -36,11 +38,26 @@ def _plain(text: Column) -> Column:
     return _words(F.translate(text, *_CASES))
 
 
-def _template(text: Column) -> Column:
-    """The words of ``text`` with placeholders, one for each word."""
-    text = F.regexp_replace(text, r"\p{N}+", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=(?:^|[^\p{{L}}\p{{N}}]){NUMBER}[^\p{{L}}\p{{N}}%°]{{0,2}})(?:{UNITS})(?![\p{{L}}\p{{N}}])", f" {UNIT} ")
-    return _words(F.translate(F.regexp_replace(text, r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+", NAME), *_CASES))
+def _values(text: Column) -> Column:
+    """The words of ``text`` as they stand, one for each word of its template."""
+    return F.regexp_extract_all(text, F.lit(_VALUE), F.lit(0))
+
+
+def _templates(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``words``: the column ``values`` with placeholders.
+
+    The explodes keep the optimizer from working an array out again for every word or window.
+    """
+    texts = texts.withColumn("values", F.explode(F.array("values")))
+    number = lambda word: word.rlike(r"^\p{N}")
+
+    def word(value: Column, i: Column) -> Column:
+        small = F.lower(value)
+        unit = value.isin(UNITS) & F.coalesce(number(F.get("values", i - 1)), F.lit(False))
+        other = F.when(small == value, F.when(number(value), NUMBER).otherwise(value)).when(value.rlike(r"^\p{Lu}\p{Ll}"), NAME).otherwise(small)
+        return F.when(unit, UNIT).otherwise(other)
+
+    return texts.withColumn("words", F.explode(F.array(F.transform("values", word))))
 
 
 def _windows(words: Column, size: int, step: int) -> Column:
@@ -90,23 +107,22 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     looked up by their own words. Null and wordless texts match nothing; an item
     or document that is repeated under one id counts once.
     """
-    items = benchmark.select("item_id", F.col("text").alias("item_text"), _template(F.col("text")).alias("words"))
+    items = _templates(benchmark.select("item_id", F.col("text").alias("item_text"), _values(F.col("text")).alias("values")))
     items = stored(items.where("item_id IS NOT NULL AND size(words) > 0").withColumn("n", F.size("words")), "items")
     lists = stored(_listed(items).distinct(), "windows")
     literal = items.join(F.broadcast(lists.where("blanks > 50").select("item_id", "n").distinct()), ["item_id", "n"], "left_semi")
     literal = literal.select("item_id", _plain(F.col("item_text")).alias("words")).withColumn("n", F.size("words"))
     literal = stored(_listed(literal).distinct(), "literal_windows")
 
-    # The explode keeps the optimizer from working the words out again for every window.
     known = docs.where("doc_id IS NOT NULL")
-    hits = _occurrences(known.select("doc_id", F.explode(F.array(_template(F.col("text")))).alias("words")), lists.where("blanks <= 50"))
+    hits = _occurrences(_templates(known.select("doc_id", _values(F.col("text")).alias("values"))), lists.where("blanks <= 50"))
     copies = _occurrences(known.select("doc_id", F.explode(F.array(_plain(F.col("text")))).alias("words")), literal)
 
     # The words behind the placeholders, side by side.
     both = docs.select("doc_id", "text").join(broadcast_ids(hits.select("doc_id").distinct()), "doc_id", "left_semi").join(broadcast_ids(hits), "doc_id")
-    both = both.join(items.select("item_id", "item_text", F.col("words").alias("template")), "item_id")
-    raw = F.slice(F.concat(F.array_repeat(F.lit(""), F.greatest(-F.col("start"), F.lit(0))), _words(F.col("text"))), F.greatest(F.col("start"), F.lit(0)) + 1, F.col("n"))
-    slots = F.arrays_zip(F.col("template").alias("kind"), _words(F.col("item_text")).alias("item"), raw.alias("doc"))
+    both = both.join(items.select("item_id", F.col("values").alias("item"), F.col("words").alias("template")), "item_id")
+    raw = F.slice(F.concat(F.array_repeat(F.lit(""), F.greatest(-F.col("start"), F.lit(0))), _values(F.col("text"))), F.greatest(F.col("start"), F.lit(0)) + 1, F.col("n"))
+    slots = F.arrays_zip(F.col("template").alias("kind"), F.col("item"), raw.alias("doc"))
     slots = F.filter(slots, lambda s: s.kind.isin(NUMBER, NAME, UNIT) & (s.doc != "") & s.item.isNotNull())
     both = both.select("doc_id", "item_id", "windows", slots.alias("slots"))
     pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.item, s.doc))))

@@ -122,6 +122,13 @@ def test_short_questions_of_names_and_numbers_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_benchmark(docs, benchmark).collect()} == {(k, k) for k in range(4)}
 
 
+def test_copies_are_found_after_glued_units(spark):
+    item = "why did Tom leave early when Anna asked Tom to stay and then Anna told Tom that the last boat to Oslo was late"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, ["so " * k + "it grew 30% and 5km then. " + item + " " + prose(k, 20) for k in range(4)], odd=False)
+    assert {r.doc_id for r in find_benchmark(docs, benchmark).collect()} == {0, 1, 2, 3}
+
+
 def test_packing_is_a_gapless_exact_round_trip(spark):
     texts = [prose(k, 5 + 37 * k % 900) for k in range(40)] + ["", prose(3, 2000)]
     rows = pack(documents(spark, texts, odd=False), length=256).collect()
