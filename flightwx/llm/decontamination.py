@@ -1,7 +1,7 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts are reduced to templates: every number, capitalised word and unit becomes
-a placeholder of its kind. Windows of the benchmark's templates are joined by
+Texts are reduced to templates: every number, run of capitalised words and unit
+becomes a placeholder of its kind. Windows of the benchmark's templates are joined by
 hash to every fourth window of a document's, which is enough to meet any item
 of ``WINDOW + STEP - 1`` words or more. Where enough windows of an item line up
 in a document, its placeholders must have been filled consistently: one value
@@ -24,8 +24,8 @@ NUMBER, NAME, UNIT = "0", "1", "2"  # the placeholders; no digit is left in a te
 # Capitals up to the Cyrillic ones, and their small letters. lower() takes minutes for a long text with accents.
 _CASES = tuple("".join(x) for x in zip(*((chr(c), chr(c).lower()) for c in range(65, 0x530) if len(chr(c).lower()) == 1 and chr(c).isupper())))
 UNITS = "mm cm m km g kg mg t l ml s min h hour hours minute minutes second seconds day days week weeks month months year years mile miles feet inches pound pounds euro euros dollar dollars cent cents percent % °C °F".split()
-# A number, a capitalised word or another word; a unit that is glued to its number is a word of its own.
-_VALUE = r"\p{N}++|\p{Lu}\p{Ll}\p{L}*+|[\p{L}%°]++"
+# A number with its separators, a run of capitalised words or another word; a unit that is glued to its number is a word of its own.
+_VALUE = r"\p{N}++(?:[.,'\u2019\u00a0\u202f]\p{N}++)*+|\p{Lu}\p{Ll}\p{L}*+(?:[\s-]\p{Lu}\p{Ll}\p{L}*+)*+|[\p{L}%°]++"
 
 
 def _words(text: Column) -> Column:
@@ -123,7 +123,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     both = both.join(items.select("item_id", F.col("values").alias("item"), F.col("words").alias("template")), "item_id")
     raw = F.slice(F.concat(F.array_repeat(F.lit(""), F.greatest(-F.col("start"), F.lit(0))), _values(F.col("text"))), F.greatest(F.col("start"), F.lit(0)) + 1, F.col("n"))
     slots = F.arrays_zip(F.col("template").alias("kind"), F.col("item"), raw.alias("doc"))
-    slots = F.filter(slots, lambda s: s.kind.isin(NUMBER, NAME, UNIT) & (s.doc != "") & s.item.isNotNull())
+    # A name at an end may have run into the words around the item.
+    inner = lambda s, i: (s.kind != NAME) | (i > 0) & (i < F.col("n") - 1)
+    slots = F.filter(slots, lambda s, i: inner(s, i) & s.kind.isin(NUMBER, NAME, UNIT) & (s.doc != "") & s.item.isNotNull())
     both = both.select("doc_id", "item_id", "windows", slots.alias("slots"))
     pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.item, s.doc))))
     one_each = pairs - F.size(F.array_distinct(F.transform("slots", lambda s: s.item)))

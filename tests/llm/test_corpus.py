@@ -129,6 +129,14 @@ def test_copies_are_found_after_glued_units(spark):
     assert {r.doc_id for r in find_benchmark(docs, benchmark).collect()} == {0, 1, 2, 3}
 
 
+def test_questions_are_found_with_longer_numbers_and_names(spark):
+    item = "in a shop 3 pens cost 2 euros and 4 books cost 7 euros and 5 bags cost 20 euros so how much does Tom pay for one of each"
+    other = item.replace("2 euros", "2.50 euros").replace("7", "7.25").replace("20 ", "1,200 ").replace("Tom", "Anna Maria Berg")
+    benchmark = spark.createDataFrame([(1, item), (2, "Tom asked the old man why the boat to the island had left without Tom")], "item_id long, text string")
+    docs = documents(spark, ["so " * k + other + " " + prose(k, 20) for k in range(4)] + ["Quiz Tom asked the old man why the boat to the island had left without Tom Answer"], odd=False)
+    assert {(r.doc_id, r.item_id) for r in find_benchmark(docs, benchmark).collect()} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)}
+
+
 def test_packing_is_a_gapless_exact_round_trip(spark):
     texts = [prose(k, 5 + 37 * k % 900) for k in range(40)] + ["", prose(3, 2000)]
     rows = pack(documents(spark, texts, odd=False), length=256).collect()
