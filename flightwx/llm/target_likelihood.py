@@ -9,44 +9,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightwx.llm.labels import labelled_sample
+from flightwx.llm.labels import held_out
+from flightwx.llm.tables import broadcast_ids, stored
 from flightwx.llm.words import Slice, text_slices, windows
 
-TRUSTED = 20_000  # trusted texts that the target distribution is counted from
-BUCKETS = 1 << 16
+BLOCK = 1 << 16  # buckets that are counted together
+BYTES = 16  # of text for each bucket, so that few words and pairs share one
+BROADCAST = 1 << 26  # buckets; ratios of more are joined
+GRAMS = 1 << 23  # words and pairs that a task sums up at a time
+DOUBT = 5  # occurrences at the corpus's average that are added to each bucket's, since a rare word says little
 KEEP_FROM = -0.5  # mean log-likelihood ratio of a word or pair of words
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 
-def _grams(hashes: np.ndarray) -> np.ndarray:
+def _grams(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Buckets of a text's words and pairs of words."""
-    return (np.concatenate([hashes, windows(hashes, 2)]) % np.uint64(BUCKETS)).astype(np.int64)
+    return (np.concatenate([hashes, windows(hashes, 2)]) % np.uint64(buckets)).astype(np.int64)
 
 
-def _counts(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in trusted texts and in all texts."""
+def _summed(grams: list[np.ndarray], blocks: int) -> pa.RecordBatch:
+    """A row for each block: places in it and how often they occur; those of trusted texts come ``blocks`` later."""
+    found, n = np.unique(np.concatenate(grams), return_counts=True)
+    block, first = np.unique(found // BLOCK, return_index=True)
+    cut = lambda x: pa.array([part.tobytes() for part in np.split(x, first[1:])], pa.binary())
+    total = np.add.reduceat(n, first)
+    return pa.RecordBatch.from_arrays([pa.array(block % blocks), pa.array(block >= blocks), pa.array(total), cut((found % BLOCK).astype(np.uint16)), cut(n.astype(np.uint32))], ["block", "trusted", "total", "at", "n"])
+
+
+def _ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame | None:
+    """``block`` and the log-likelihood ratios of its buckets as 16-bit floats; None without trusted texts."""
+    blocks = buckets // BLOCK
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        grams, size = [], 0
         for batch in batches:
             target = batch.column("target").to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column("text"), lower=False):
                 for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
-                    grams = _grams(part.hashes[a:b])
-                    np.add.at(total[1], grams, 1)
-                    if target[part.first + i]:
-                        np.add.at(total[0], grams, 1)
-        seen = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])], ["bucket", "target", "corpus"])
+                    if b > a:
+                        grams.append(_grams(part.hashes[a:b], buckets) + buckets * int(target[part.first + i]))
+                        size += len(grams[-1])
+                if size >= GRAMS:
+                    yield _summed(grams, blocks)
+                    grams, size = [], 0
+        if grams:
+            yield _summed(grams, blocks)
+
+    marked = docs.select("doc_id", "text").join(broadcast_ids(trusted).withColumn("target", F.lit(True)), "doc_id", "left")
+    rows = marked.select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    counts = stored(rows.mapInArrow(counted, "block long, trusted boolean, total long, at binary, n binary"), "counts")
+    target, corpus = counts.agg(F.sum(F.when(F.col("trusted"), F.col("total"))), F.sum("total")).first()
+    if not target:
+        return None
+    usual = target / corpus
+
+    def compared(table: pa.Table) -> pa.Table:
+        total = np.zeros((2, BLOCK))
+        for trusted, at, n in zip(*(table.column(c).to_pylist() for c in ("trusted", "at", "n"))):
+            total[int(trusted), np.frombuffer(at, np.uint16)] += np.frombuffer(n, np.uint32)
+        ratios = np.log((total[1] + DOUBT * usual) / (total.sum(0) + DOUBT) / usual)
+        return pa.table({"block": table.column("block").slice(0, 1), "ratios": pa.array([ratios.astype(np.float16).tobytes()], pa.binary())})
+
+    return counts.groupBy("block").applyInArrow(compared, "block long, ratios binary")
+
+
+def _joined_ratios(texts: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
+    """``key`` and ``ratio``, the mean over the text's words and pairs, for every text with words."""
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text"), lower=False):
+                for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
+                    found, n = np.unique(_grams(part.hashes[a:b], buckets), return_counts=True)
+                    key = np.full(len(found), batch.column("key")[part.first + i].as_py(), np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(found), pa.array(n)], ["key", "bucket", "n"])
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, values in zip(batch.column("block").to_pylist(), batch.column("ratios").to_pylist()):
+                values = np.frombuffer(values, np.float16).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(block * BLOCK + np.arange(BLOCK)), pa.array(values)], ["bucket", "value"])
 
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-    rows = marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(counted, "bucket long, target long, corpus long")
-    total = np.zeros((2, BUCKETS))
-    for r in rows.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")).collect():
-        total[:, r.bucket] = r.target, r.corpus
-    return total
+    grams = texts.select("key", "text").mapInArrow(listed, "key long, bucket long, n long")
+    grams = grams.join(ratios.mapInArrow(spread, "bucket long, value double"), "bucket")
+    return grams.groupBy("key").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("ratio"))
 
 
 def base_counts(part: Slice) -> np.ndarray:
@@ -72,35 +120,43 @@ def base_counts(part: Slice) -> np.ndarray:
     return out
 
 
-def judge_texts(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, trusted: int = TRUSTED) -> DataFrame:
+def judge_texts(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, broadcast: int = BROADCAST) -> DataFrame:
     """``doc_id``, the base counts, ``base_failed``, ``kept`` and ``ratio`` for every row of ``docs``.
 
     Texts under 50 words, and those with over half of their words in repeated
     runs of three, fail the base rules. The others are kept if their words and
     pairs of words are, on average, not much less likely in trusted texts
-    (``labels.quality`` 1) than in the corpus: ``ratio`` is ``keep_from`` or
-    more. The corpus is counted in full, the target from about ``trusted``
-    texts. Null texts have no words. Without labels ``ratio`` is 0.
+    (``labels.quality`` 1, without the held-out fold) than in the corpus:
+    ``ratio`` is ``keep_from`` or more. Both are counted in full, in buckets
+    whose number grows with the corpus; the ratios of more than ``broadcast``
+    buckets are joined. Null texts have no words. Without labels ``ratio`` is 0.
     """
-    chosen = labelled_sample(docs.select("doc_id", F.lit("").alias("text")), labels.where("quality > 0"), "quality", trusted)
-    target, corpus = _counts(docs, chosen.groupBy("doc_id").agg(F.lit(True).alias("target")))
-    # The target is smoothed with the corpus, so an unseen bucket isn't impossible.
-    share = (corpus + 0.5) / (corpus.sum() + 0.5 * BUCKETS)
-    smooth = 0.05 * target.sum() + 1e-9
-    ratios = np.log((target + smooth * share) / (target.sum() + smooth) / share) if target.sum() else np.zeros(BUCKETS)
-    ratios = ratios.astype(np.float32)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(BLOCK, 1 << (size // BYTES).bit_length())
+    blocks = _ratios(docs, labels.where((F.col("quality") > 0) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id").distinct(), buckets)
+    joined = blocks is not None and buckets > broadcast
+    ratios = np.zeros(buckets if blocks is not None and not joined else 1, np.float16)
+    if len(ratios) > 1:
+        for r in blocks.collect():
+            ratios[r.block * BLOCK : (r.block + 1) * BLOCK] = np.frombuffer(r.ratios, np.float16)
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), lower=False):
                 n = base_counts(part)
                 failed = (n[:, 0] < 50) | (100 * n[:, 4] > 50 * n[:, 0])
-                ratio = np.array([ratios[_grams(part.hashes[a:b])].mean() if b > a else 0.0 for a, b in zip(part.bounds, part.bounds[1:])], np.float64)
-                columns = [batch.column("doc_id").slice(part.first, len(part)), *(pa.array(c) for c in n.T.copy())]
-                columns += [pa.array(failed), pa.array(~failed & (ratio >= keep_from)), pa.array(ratio)]
+                ratio = np.array([ratios[_grams(part.hashes[a:b], len(ratios))].mean(dtype=np.float64) if b > a else 0.0 for a, b in zip(part.bounds, part.bounds[1:])], np.float64)
+                columns = [batch.column(0).slice(part.first, len(part)), *(pa.array(c) for c in n.T.copy()), pa.array(failed), pa.array(ratio)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, " + ", ".join(f"{n} long" for n in names[1:6]) + ", base_failed boolean, kept boolean, ratio double"
-    return docs.select("doc_id", "text").mapInArrow(judged, schema)
+    texts = docs.select("doc_id", "text")
+    if joined:
+        texts = stored(texts.withColumn("key", F.monotonically_increasing_id()), "texts")
+    key = "key" if joined else "doc_id"
+    names = [key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio"]
+    schema = f"{key} {texts.schema[key].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names[1:6]) + ", base_failed boolean, ratio double"
+    rows = texts.select(key, "text").mapInArrow(judged, schema)
+    if joined:
+        rows = rows.drop("ratio").join(texts.select("key", "doc_id"), "key").join(_joined_ratios(texts, blocks, buckets), "key", "left")
+    ratio = F.coalesce("ratio", F.lit(0.0))
+    return rows.select("doc_id", *names[1:7], (~F.col("base_failed") & (ratio >= keep_from)).alias("kept"), ratio.alias("ratio"))

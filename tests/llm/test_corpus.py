@@ -106,6 +106,18 @@ def test_base_rules_count_repeats(spark):
     assert got[9000].n_words == 0 and got[9000].base_failed
 
 
+def test_likelihood_does_not_fade_in_a_large_vocabulary(spark):
+    # Every text has many words of its own; those of bad texts share some with each other only.
+    own = lambda k: " ".join(f"w{k}x{i}" for i in range(3200))
+    texts = [own(k) + " " + " ".join(f"{'bad' if k % 2 else 'good'}{i}" for i in range(800)) for k in range(400)]
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(200)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    got = {r.doc_id: r for r in judge_texts(docs, labels).collect()}
+    assert all(got[k].kept == (k % 2 == 0) for k in range(400))
+    joined = {r.doc_id: r for r in judge_texts(docs, labels, broadcast=0).collect()}
+    assert joined.keys() == got.keys() and all(joined[k][:-1] == got[k][:-1] and abs(joined[k].ratio - got[k].ratio) < 1e-6 for k in got)
+
+
 def test_benchmark_found_with_other_numbers_and_names(spark):
     item = "how many litres does the tank of Kerala hold after 12 hours if the pump moves 30 litres every hour and then Kerala stops"
     other = item.replace("Kerala", "Bergen").replace("12", "17")
