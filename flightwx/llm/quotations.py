@@ -1,14 +1,14 @@
 """Conversations rebuilt from messages that quote each other.
 
 A quoted line starts with one ``>`` for each level. Its normalised text is
-looked up by hash among what earlier messages of the conversation wrote
-themselves. The message that most of the outermost quotes come from is the one
-replied to.
+looked up by hash among what earlier messages of the conversation had one level
+further out; the latest that had it is a candidate. The message that wrote most
+of the outermost quotes is the one replied to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightwx.llm.tables import stored
@@ -31,16 +31,24 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Ordering a conversation by ``root``, ``depth`` and ``turn`` gives its
     replies in order. ``replies_to`` is the turn replied to, null for a message
     that quotes nothing known; of several candidates with equally many lines the
-    latest counts. A null text is empty. Messages without ``conv_id`` or
+    one that quoted more of the deeper levels counts, then the latest. A null text is empty. Messages without ``conv_id`` or
     ``turn`` are kept, but linked with nothing. A turn that is repeated keeps
     its rows; each has the link of the turn.
     """
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("conv_id", "turn", _level(F.col("line")).alias("level"), F.xxhash64(_plain(F.col("line"))).alias("passage"), (_plain(F.col("line")) != "").alias("any")).where("any")
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quoted = lines.where("level = 1").join(written, ["conv_id", "passage"]).where("source < turn")
-    votes = quoted.groupBy("conv_id", "turn", "source").agg(F.count(F.lit(1)).alias("n"))
-    parents = votes.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "source")).alias("best"))
+    lines = lines.select("conv_id", "turn", _level(F.col("line")).alias("level"), F.xxhash64(_plain(F.col("line"))).alias("passage"), (_plain(F.col("line")) != "").alias("any"))
+    lines = lines.where("any AND conv_id IS NOT NULL AND turn IS NOT NULL")
+    lines = stored(lines.groupBy("conv_id", "turn", "level", "passage").agg(F.count(F.lit(1)).alias("lines")), "lines")
+    written = lines.select("conv_id", "passage", (F.col("level") + 1).alias("level"), F.col("turn").alias("source"))
+    quoted = lines.where("level > 0")
+    both = written.withColumn("turn", F.col("source")).unionByName(quoted.drop("lines"), allowMissingColumns=True)
+    # At the same turn quotes come first, so that none is found in its own message.
+    before = Window.partitionBy("conv_id", "passage", "level").orderBy("turn", F.col("source").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = both.withColumn("latest", F.max("source").over(before)).where("source IS NULL AND latest IS NOT NULL")
+    candidates = latest.select("conv_id", "turn", F.col("latest").alias("source")).distinct()
+    votes = quoted.join(candidates, ["conv_id", "turn"]).join(written, ["conv_id", "source", "level", "passage"]).groupBy("conv_id", "turn", "source")
+    votes = votes.agg(F.sum(F.when(F.col("level") == 1, F.col("lines"))).alias("n"), F.sum(F.when(F.col("level") > 1, F.col("lines")).otherwise(0)).alias("deeper"))
+    parents = votes.where("n > 0").groupBy("conv_id", "turn").agg(F.max(F.struct("n", "deeper", "source")).alias("best"))
     parents = stored(parents.select("conv_id", "turn", F.col("best.source").alias("replies_to")), "parents")
 
     # Each round doubles how far a message looks back, until all see their root.

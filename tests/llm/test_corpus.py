@@ -210,6 +210,14 @@ def test_quotes_link_replies(spark):
     assert got[2].text == "Fine." and got[2].quoted_levels == 2
 
 
+def test_repeated_lines_link_to_the_message_meant(spark):
+    # Messages made up for the test.
+    texts = ["Is it far?", "> Is it far?\nYes.", "Is it dear?", "> Is it dear?\nYes.", "> Yes.\nPity.", "> > Is it far?\n> Yes.\nHow far?"]
+    turns = [(1, t, "a", text) for t, text in enumerate(texts)]
+    rows = link_quotations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    assert [(r.replies_to, r.root, r.depth) for r in rows] == [(None, 0, 0), (0, 0, 1), (None, 2, 0), (2, 2, 1), (3, 2, 2), (1, 0, 2)]
+
+
 def test_article_text_without_the_rest(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/a">Home</a></nav><div class="cookie-notice">We use cookies</div>
     <article><h1>Fish &amp; chips</h1><p>First   <b>part</b><br>goes on<p>Yes.<div class="comments"><p>Nice!</p></div></article><aside>Ads</aside><footer>&copy; me</footer>"""
