@@ -9,6 +9,7 @@ from flightwx.llm.jaccard_join import similar_documents
 from flightwx.llm.packing import pack
 from flightwx.llm.quality import fit_quality, score_quality
 from flightwx.llm.sharding import shard_documents
+from flightwx.llm.simhash import similar_fingerprints
 from flightwx.llm.tables import table
 from flightwx.llm.target_likelihood import judge_texts
 from flightwx.llm.token_lengths import token_lengths
@@ -61,3 +62,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of nearly equal size, equal texts together."""
     return shard_documents(table(spark, folder, "documents"))
+
+
+def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    return similar_fingerprints(table(spark, folder, "documents"))

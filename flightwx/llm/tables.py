@@ -44,3 +44,17 @@ def numbered(df: DataFrame, group: list[str], spread: list[Column], name: str) -
 def broadcast_ids(ids: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """``ids`` (a column or two of numbers), to be broadcast if there are at most ``limit`` rows, else joined by shuffle."""
     return F.broadcast(ids) if ids.limit(limit + 1).count() <= limit else ids
+
+
+def join_by_class(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``classes``, whose column ``n`` tells how many rows have each ``key``.
+
+    Keys of very many rows are broadcast, so no task gets them all; there are
+    at most 100,000 such keys. Both tables must give the same rows each time
+    they are read, and every row must have a class.
+    """
+    total = classes.agg(F.sum("n")).first()[0] or 0
+    often = F.col("n") > max(10_000, total // 100_000)
+    hot = F.broadcast(classes.where(often).drop("n"))
+    rare = rows.join(hot.select(key), key, "left_anti").join(classes.where(~often).drop("n"), key)
+    return rows.join(hot, key).unionByName(rare)
