@@ -12,6 +12,8 @@ from flightwx.llm.sharding import shard_documents
 from flightwx.llm.simhash import similar_fingerprints
 from flightwx.llm.tables import table
 from flightwx.llm.target_likelihood import judge_texts
+from flightwx.llm.term_ranking import rank_documents
+from flightwx.llm.token_alignment import align_tokens
 from flightwx.llm.token_lengths import token_lengths
 from flightwx.llm.toxicity import fit_toxicity, score_toxicity
 from flightwx.llm.web_text import extract_text
@@ -67,3 +69,13 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits at most."""
     return similar_fingerprints(table(spark, folder, "documents"))
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokens(table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents closest in wording to each benchmark item."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
