@@ -35,7 +35,7 @@ def trimmed(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    return c.isNull() | (trimmed(c) == "")
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def first_token(c: Column) -> Column:

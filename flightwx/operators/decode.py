@@ -12,7 +12,7 @@ from flightwx.functions.text import file_kind, file_station, file_year, first_to
 OBSERVATION_COLUMNS = ["icao", "time", "temp", "vis", "rvr", "ceil", "base", "metar_msg"]
 
 
-def _readable(raw: DataFrame) -> DataFrame:
+def readable_lines(raw: DataFrame) -> DataFrame:
     """Lines with a strictly formed time and some content, with time and file order parsed."""
     return (
         raw.select(
@@ -32,7 +32,7 @@ def decode_observations(metar_raw: DataFrame) -> DataFrame:
     The station is the message's own; the time is the archive's. NIL or
     unreadable messages keep NULL measures and rvr 2001.
     """
-    lines = _readable(metar_raw).withColumn("_body", metar.observation_body(F.col("content")))
+    lines = readable_lines(metar_raw).withColumn("_body", metar.observation_body(F.col("content")))
     body = F.col("_body")
     decoded = lines.select(
         "file_name",
@@ -71,7 +71,7 @@ def observations(metar_raw: DataFrame) -> DataFrame:
 
 def forecast_lines(taf_raw: DataFrame) -> DataFrame:
     """Readable forecast lines with station (from the message) and ordered groups decoded once."""
-    return _readable(taf_raw).select(
+    return readable_lines(taf_raw).select(
         "file_name",
         "seq",
         "year",

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from flightwx.functions import taf
 from flightwx.functions.text import file_station
-from flightwx.operators.decode import _readable, latest_in_file_order
+from flightwx.operators.decode import latest_in_file_order, readable_lines
 from flightwx.operators.series import with_next_time
+from flightwx.session import broadcast_if_small
 
 GRID_STEP_MINUTES = 10
 CARRY_TICKS = 200
@@ -23,46 +24,50 @@ HORIZONS = tuple(range(6))
 
 def latest_forecast(taf_raw: DataFrame) -> DataFrame:
     """Per station (from the file name) and issue time, the forecast line latest in file order."""
-    lines = _readable(taf_raw).withColumn("icao", file_station(F.col("file_name")))
+    lines = readable_lines(taf_raw).withColumn("icao", file_station(F.col("file_name")))
     return latest_in_file_order(lines, ["icao", "time"], ["content"])
 
 
-def forecast_grid(latest: DataFrame, carry_ticks: int = CARRY_TICKS) -> DataFrame:
-    """Carry each station's on-grid forecasts over 10-minute ticks, at most ``carry_ticks`` ticks.
+def carried_forecasts(latest: DataFrame, carry_ticks: int = CARRY_TICKS) -> DataFrame:
+    """Each station's on-grid forecasts with ``n``, the further 10-minute ticks that each one holds for.
 
     The grid runs from a station's first issue time to its last; issues off
-    that grid are ignored. Columns other than icao and time ride along with
-    each tick, so groups decoded per line are not decoded again per tick.
+    that grid are ignored. A forecast holds until the next one, for
+    ``carry_ticks`` ticks at most. A line is short, but its ticks take long to
+    work out, so the lines are dealt to as many tasks as a shuffle has at most.
     """
     step = GRID_STEP_MINUTES * 60
-    payload = [c for c in latest.columns if c not in ("icao", "time")]
     span = latest.groupBy("icao").agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
-    on_grid = latest.join(span, "icao").filter(
+    on_grid = latest.join(broadcast_if_small(span), "icao").filter(
         F.pmod(F.timestamp_diff("SECOND", F.col("_first"), F.col("time")), F.lit(step)) == 0
     )
-    chained = with_next_time(on_grid, "icao", "time", "_next")
     end = F.least(
         F.timestamp_add("MINUTE", F.lit(-GRID_STEP_MINUTES), F.col("_next")),
         F.col("_last"),
         F.timestamp_add("MINUTE", F.lit(carry_ticks * GRID_STEP_MINUTES), F.col("time")),
     )
-    n_ticks = F.floor(F.timestamp_diff("SECOND", F.col("time"), end) / step).cast("int")
-    return (
-        chained.withColumn("_n", n_ticks)
-        .filter(F.col("_n") >= 0)
-        .select(
-            "icao",
-            F.col("time").alias("issued"),
-            *payload,
-            F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("_k"),
-        )
-        .select(
-            "icao",
-            F.timestamp_add("MINUTE", F.col("_k") * GRID_STEP_MINUTES, F.col("issued")).alias("time"),
-            "issued",
-            *payload,
-        )
+    chained = with_next_time(on_grid, "icao", "time", "_next")
+    held = chained.withColumn("n", F.floor(F.timestamp_diff("SECOND", F.col("time"), end) / step).cast("int"))
+    spark = latest.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return held.filter(F.col("n") >= 0).drop("_first", "_last", "_next").repartition(tasks, "icao", "time")
+
+
+def _tick(issued: Column, k: Column) -> Column:
+    return F.timestamp_add("MINUTE", k * GRID_STEP_MINUTES, issued)
+
+
+def forecast_grid(latest: DataFrame, carry_ticks: int = CARRY_TICKS) -> DataFrame:
+    """Each station's on-grid forecasts on every 10-minute tick that they hold for.
+
+    Columns other than icao and time ride along with each tick, so groups
+    decoded per line are not decoded again per tick.
+    """
+    payload = [c for c in latest.columns if c not in ("icao", "time")]
+    ticks = carried_forecasts(latest, carry_ticks).select(
+        "icao", F.col("time").alias("issued"), *payload, F.explode(F.sequence(F.lit(0), F.col("n"))).alias("_k")
     )
+    return ticks.select("icao", _tick(F.col("issued"), F.col("_k")).alias("time"), "issued", *payload)
 
 
 def with_resolved_groups(latest: DataFrame) -> DataFrame:
@@ -98,13 +103,13 @@ def _base_worst(groups: Column, ceil: Column, t: Column, u: Column) -> Column:
     return F.when(ceil.isNull(), F.lit(None).cast("int")).when(any_replace, ceil).otherwise(floor_b)
 
 
-def worst_case_forecast(ticks: DataFrame) -> DataFrame:
+def worst_case_forecast(ticks: DataFrame, *keep: str) -> DataFrame:
     """Worst forecast vis, ceiling and base for flights of 0..5 h from each tick.
 
     For vis and ceiling the change groups are folded in message order: full
     cover replaces, partial cover takes the minimum. Base follows the ceiling
     of an applying change group. Expects ``ticks`` with icao, time, content and
-    resolved groups.
+    resolved groups; columns named in ``keep`` come last.
     """
     t = F.col("time")
     flagged = F.transform(F.col("groups"), lambda g: g.withField("ok", taf.usable_at(g, t)))
@@ -124,7 +129,7 @@ def worst_case_forecast(ticks: DataFrame) -> DataFrame:
         F.col("_m"), lambda x: x.withField("base", _base_worst(F.col("_g"), x["ceil"], t, x["u"]))
     )
     staged = (
-        ticks.select("icao", "time", F.col("content").alias("taf_msg"), flagged.alias("_g"), horizons.alias("_hz"))
+        ticks.select("icao", "time", F.col("content").alias("taf_msg"), flagged.alias("_g"), horizons.alias("_hz"), *keep)
         .withColumn("_m", measured)
         .withColumn("_w", with_base)
     )
@@ -132,7 +137,36 @@ def worst_case_forecast(ticks: DataFrame) -> DataFrame:
     for h in HORIZONS:
         for m in ("vis", "ceil", "base"):
             cols.append(F.col("_w")[h][m].alias(f"taf{h}h_{m}"))
-    return staged.select("icao", "time", *cols, "taf_msg")
+    return staged.select("icao", "time", *cols, "taf_msg", *keep)
+
+
+def worst_case_of_carried(lines: DataFrame) -> DataFrame:
+    """The rows of ``worst_case_forecast`` for every tick that ``lines`` hold for.
+
+    Groups start and end at full hours, and flights last full hours, so nothing
+    changes between two of them: values are worked out for the full hour and
+    once for the ticks up to the next, then spread over these. Expects the
+    columns of ``carried_forecasts`` and resolved groups.
+    """
+    step = GRID_STEP_MINUTES * 60
+    offset = F.timestamp_diff("SECOND", F.date_trunc("hour", "time"), F.col("time"))
+    hours = F.explode(F.sequence(F.lit(0), F.floor((offset + F.col("n") * step) / 3600).cast("int")))
+    hourly = lines.withColumn("_offset", offset).withColumn("_hour", hours)
+    at = (F.col("_hour") * 3600 - F.col("_offset")) / step  # the full hour, in ticks after the issue time
+    later = ((F.col("_hour") + 1) * 3600 - F.col("_offset")) / step
+    whole, between = F.struct(F.ceil(at).alias("a"), F.floor(at).alias("b")), F.struct((F.floor(at) + 1).alias("a"), (F.ceil(later) - 1).alias("b"))
+    parts = hourly.withColumn("_part", F.explode(F.array(whole, between))).select(
+        "icao",
+        F.col("time").alias("issued"),
+        "content",
+        "groups",
+        F.greatest(F.col("_part.a"), F.lit(0)).cast("int").alias("_from"),
+        F.least(F.col("_part.b"), F.col("n")).cast("int").alias("_to"),
+    )
+    parts = parts.filter(F.col("_from") <= F.col("_to")).withColumn("time", _tick(F.col("issued"), F.col("_from")))
+    values = worst_case_forecast(parts, "issued", "_from", "_to")
+    ticks = values.withColumn("_k", F.explode(F.sequence("_from", "_to")))
+    return ticks.withColumn("time", _tick(F.col("issued"), F.col("_k"))).drop("issued", "_from", "_to", "_k")
 
 
 def forecast_coverage(ticks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightwx.functions.text import file_station
 from flightwx.operators import forecast
-from flightwx.operators.decode import _readable
+from flightwx.operators.decode import readable_lines
 from flightwx.operators.losses import MINIMA
 from flightwx.operators.weather import FORECAST_VALUES, vfr_tests
 
@@ -57,7 +57,7 @@ def forecast_verification(weather: DataFrame) -> DataFrame:
 
 def forecast_amendment_effect(taf_raw: DataFrame) -> DataFrame:
     """Per station and calendar month of issue, how many forecasts were amended, and how many amendments changed a worst-case value."""
-    lines = _readable(taf_raw).withColumn("icao", file_station(F.col("file_name")))
+    lines = readable_lines(taf_raw).withColumn("icao", file_station(F.col("file_name")))
     order = F.struct("year", "seq", "file_name")
     issues = lines.groupBy("icao", "time").agg(F.min_by("content", order).alias("original"), F.max_by("content", order).alias("content"))
     ticks = forecast.forecast_grid(issues).filter(F.col("original") != F.col("content"))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from flightwx.functions.text import trimmed
 from flightwx.operators import audit, decode, forecast, losses, reports, verification, weather
+from flightwx.operators.sheets import renewed_sheets
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS, WeatherStages
 from flightwx.session import broadcast_if_small, run_folder
 from flightwx.sources import archive, config, store
 from flightwx.sources.archive import ArchiveTables
+from flightwx.sources.refresh import refresh_station_partitions
 
 FORECAST_TABLE_COLUMNS = ["icao", "time", *weather.FORECAST_VALUES, "taf_msg"]
 DECODED_COLUMNS = ["file_name", "seq", *decode.OBSERVATION_COLUMNS]
@@ -301,6 +303,19 @@ def label_shares(spark: SparkSession, folder: str) -> DataFrame:
     return reports.label_shares(reports.criteria_by_month_hour(s.sector_vfr), s.rules)
 
 
+def label_sheet_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The decision sheets counted anew against the archive, with the combinations that still lack a label.
+
+    One sheet per scheme is stored, with header, to be labelled by hand.
+    """
+    s = _stages(spark, folder)
+    sheets = renewed_sheets(s.rules, s.sector_vfr, s.sector_vfr_three_state, s.all_criteria)
+    out = run_folder(spark, "label_sheet_refresh")
+    stored = store.write_table(sheets, f"{out}/all")
+    stored.withColumn("_file", F.col("scheme")).repartition("_file").write.option("header", True).partitionBy("_file").csv(f"{out}/sheets")
+    return stored
+
+
 def three_state_label_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Three-state visual scenario: class counts and shares per sector, month and hour, with stored outputs."""
     s = _stages(spark, folder)
@@ -519,48 +534,56 @@ def cascade_classification_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---- stored weather tables --------------------------------------------------------------------------
 
 
-def _observation_rows(s: WeatherStages, stations: list[str] | None) -> DataFrame:
-    rows = s.observations
-    return rows if stations is None else rows.filter(F.col("icao").isin(stations))
-
+def _load_stations(rows: DataFrame, chosen: list[str] | None, path: str) -> None:
+    """Put ``rows`` into the station table at ``path``: of all their stations, or of the ``chosen`` ones alone."""
+    if chosen is None:
+        store.write_station_table(rows, path)
+    else:
+        refresh_station_partitions(rows.sparkSession, path, rows.filter(F.col("icao").isin(chosen)), chosen, rows.columns)
 
-def _forecast_rows(s: WeatherStages, stations: list[str] | None) -> DataFrame:
-    rows = s.worst_case
-    return rows if stations is None else rows.filter(F.col("icao").isin(stations))
 
+def observation_archive_load(
+    spark: SparkSession, folder: str, stations: Iterable[str] | None = None, table: str | None = None
+) -> DataFrame:
+    """Load observations into the station-partitioned observation table, rejects stored aside; return the table.
 
-def observation_archive_load(spark: SparkSession, folder: str, stations: Iterable[str] | None = None) -> DataFrame:
-    """Load observations into the station-partitioned observation table, rejects stored aside."""
+    ``table`` is the folder of an earlier load to bring up to date (default: a
+    new one). Loaded stations are replaced, a chosen one without reports is
+    emptied, and all others stay as they are.
+    """
     s = _stages(spark, folder)
-    chosen = None if stations is None else list(stations)
-    out = run_folder(spark, "observation_archive_load")
-    rejects = s.rejects.filter(F.col("kind") == "METAR")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    store.write_station_table(_observation_rows(s, chosen), f"{out}/observations")
-    return store.read_station_table(spark, f"{out}/observations", OBSERVATION_TABLE_COLUMNS)
+    out = table or run_folder(spark, "observation_archive_load")
+    s.rejects.filter(F.col("kind") == "METAR").write.mode("overwrite").parquet(f"{out}/rejects")
+    _load_stations(s.observations, None if stations is None else list(stations), f"{out}/observations")
+    return store.read_station_table(spark, f"{out}/observations", OBSERVATION_TABLE_COLUMNS, s.observations.schema)
 
 
-def forecast_archive_load(spark: SparkSession, folder: str, stations: Iterable[str] | None = None) -> DataFrame:
-    """Load forecasts into the station-partitioned 10-minute worst-case table, rejects stored aside."""
+def forecast_archive_load(
+    spark: SparkSession, folder: str, stations: Iterable[str] | None = None, table: str | None = None
+) -> DataFrame:
+    """Load forecasts into the station-partitioned 10-minute worst-case table, as ``observation_archive_load`` does."""
     s = _stages(spark, folder)
-    chosen = None if stations is None else list(stations)
-    out = run_folder(spark, "forecast_archive_load")
+    out = table or run_folder(spark, "forecast_archive_load")
     s.rejects.filter(F.col("kind") == "TAF").write.mode("overwrite").parquet(f"{out}/rejects")
-    store.write_station_table(_forecast_rows(s, chosen), f"{out}/forecasts")
-    return store.read_station_table(spark, f"{out}/forecasts", FORECAST_TABLE_COLUMNS)
+    _load_stations(s.worst_case, None if stations is None else list(stations), f"{out}/forecasts")
+    return store.read_station_table(spark, f"{out}/forecasts", FORECAST_TABLE_COLUMNS, s.worst_case.schema)
 
 
-def build_weather_tables(spark: SparkSession, folder: str, stations: Iterable[str] | None = None) -> DataFrame:
-    """Store observation and forecast tables partitioned by station; return rows written per table and station."""
+def build_weather_tables(
+    spark: SparkSession, folder: str, stations: Iterable[str] | None = None, table: str | None = None
+) -> DataFrame:
+    """Store observation and forecast tables partitioned by station; return rows written per table and station.
+
+    ``table`` is the folder of an earlier build, in which only the loaded stations are replaced (default: a new one).
+    """
     s = _stages(spark, folder)
     chosen = None if stations is None else list(stations)
-    out = run_folder(spark, "build_weather_tables")
-    store.write_station_table(_observation_rows(s, chosen), f"{out}/observations")
-    store.write_station_table(_forecast_rows(s, chosen), f"{out}/forecasts")
+    out = table or run_folder(spark, "build_weather_tables")
     counts = []
-    for target, name in (("observations", "observations"), ("forecasts", "forecasts")):
-        t = spark.read.parquet(f"{out}/{name}")
-        counts.append(t.groupBy("icao").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(target).alias("target"), "icao", "row_count"))
+    for name, rows in (("observations", s.observations), ("forecasts", s.worst_case)):
+        _load_stations(rows, chosen, f"{out}/{name}")
+        written = rows if chosen is None else rows.filter(F.col("icao").isin(chosen))
+        counts.append(written.groupBy("icao").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("target"), "icao", "row_count"))
     return counts[0].unionByName(counts[1])
 
 
@@ -573,8 +596,6 @@ def station_archive_refresh(
     Only the listed stations' partitions are replaced; a listed station with
     no archive rows ends with no rows.
     """
-    from flightwx.sources.refresh import refresh_station_partitions
-
     s = _stages(spark, folder)
     if table_path is None:
         table_path = run_folder(spark, "station_archive_refresh")
@@ -585,8 +606,8 @@ def station_archive_refresh(
         lines = archive.scan_reports(s.tables.metar_raw, s.tables.taf_raw)
         stations = [r.icao for r in lines.select("icao").where(F.col("icao").isNotNull()).distinct().collect()]
     chosen = sorted(set(stations))
-    refresh_station_partitions(spark, f"{table_path}/observations", _observation_rows(s, chosen), chosen, OBSERVATION_TABLE_COLUMNS)
-    refresh_station_partitions(spark, f"{table_path}/forecasts", _forecast_rows(s, chosen), chosen, FORECAST_TABLE_COLUMNS)
+    _load_stations(s.observations, chosen, f"{table_path}/observations")
+    _load_stations(s.worst_case, chosen, f"{table_path}/forecasts")
     return store.read_station_table(spark, f"{table_path}/observations", OBSERVATION_TABLE_COLUMNS)
 
 

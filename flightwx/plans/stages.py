@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.operators import audit, cascade, daylight, decode, forecast, ifr, labels, reports, sectors, weather
-from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, path_exists, stored_once
+from flightwx.session import broadcast_if_small, checkpoint_root, input_fingerprint, stored_once
 from flightwx.sources.archive import ArchiveTables
 from flightwx.sources.config import (
     clean_sectors,
@@ -143,7 +143,8 @@ class WeatherStages:
 
     @cached_property
     def latest_forecast(self) -> DataFrame:
-        return forecast.latest_forecast(self.tables.spread("taf_raw"))
+        """The archive's current forecasts, stored, so that the grid's steps don't read all lines again."""
+        return self._stored("latest_forecast", lambda: forecast.latest_forecast(self.tables.spread("taf_raw")))
 
     @cached_property
     def forecast_grid(self) -> DataFrame:
@@ -156,28 +157,18 @@ class WeatherStages:
 
     @cached_property
     def worst_case(self) -> DataFrame:
-        return self._stored("forecasts", lambda: forecast.worst_case_forecast(self.forecast_ticks))
+        def build() -> DataFrame:
+            lines = forecast.carried_forecasts(self.latest_forecast)
+            return forecast.worst_case_of_carried(forecast.with_resolved_groups(lines))
+
+        return self._stored("forecasts", build)
 
     # ---- the weather table and station flags --------------------------------
 
     @cached_property
     def weather(self) -> DataFrame:
-        """The weather table: each observation beside the forecast of the same station and time.
-
-        A stored forecast table is reused when one exists. Otherwise only grid
-        ticks that meet an observation are folded into worst-case values: the
-        semi-join on (icao, time) runs before the per-tick fold, and the join
-        that follows reuses its partitioning.
-        """
-
-        def build() -> DataFrame:
-            obs = self.observations
-            if self.materialize and path_exists(self.spark, f"{self._store_root}/forecasts/_SUCCESS"):
-                return weather.weather_join(obs, self.worst_case)
-            needed = self.forecast_ticks.join(obs.select("icao", "time"), ["icao", "time"], "left_semi")
-            return weather.weather_join(obs, forecast.worst_case_forecast(needed))
-
-        return self._stored("weather", build)
+        """The weather table: each observation beside the forecast of the same station and time."""
+        return self._stored("weather", lambda: weather.weather_join(self.observations, self.worst_case))
 
     @cached_property
     def station_flags(self) -> DataFrame:
@@ -259,6 +250,10 @@ class WeatherStages:
         """Every criteria row labelled under each IFR scenario."""
         return labels.apply_decision_table(self.all_criteria, self.rules)
 
+    def labelled_under(self, *scenarios: str) -> DataFrame:
+        """Every criteria row labelled under the named scenarios alone."""
+        return labels.apply_decision_table(self.all_criteria, self.rules, scenarios)
+
     # ---- cascades --------------------------------------------------------------------
 
     @cached_property
@@ -314,11 +309,11 @@ class WeatherStages:
 
     @cached_property
     def ifr0_report(self) -> DataFrame:
-        return reports.ifr0_report(self.labelled)
+        return reports.ifr0_report(self.labelled_under("IFR0"))
 
     @cached_property
     def ifr3_report(self) -> DataFrame:
-        return reports.ifr3_report(self.labelled)
+        return reports.ifr3_report(self.labelled_under("IFR3", "IFR3.1", "IFR3.2"))
 
     @cached_property
     def combined_wide(self) -> DataFrame:

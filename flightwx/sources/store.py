@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from flightwx.session import path_exists
 
 
 def write_station_table(df: DataFrame, path: str, partition_col: str = "icao") -> None:
@@ -27,9 +30,39 @@ def write_station_table(df: DataFrame, path: str, partition_col: str = "icao") -
     )
 
 
-def read_station_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A station-partitioned table read back with the original column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_station_table(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """A station-partitioned table read back with the original column order.
+
+    With ``schema`` a table without any row can be read too.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*columns)
+
+
+def replace_months(rows: DataFrame, months: DataFrame, path: str) -> None:
+    """Make the station months listed in ``months`` (icao, month) hold exactly ``rows`` in the table at ``path``.
+
+    Other months stay as they are, and repeating the call changes nothing. A
+    listed month without rows keeps one row without time, which
+    ``read_months`` leaves out.
+    """
+    listed = months.select("icao", "month").distinct().join(rows, ["icao", "month"], "left")
+    (
+        listed.repartition("icao", "month")
+        .sortWithinPartitions("icao", "month", "time")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("icao", "month")
+        .parquet(path)
+    )
+
+
+def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``replace_months`` keeps at ``path``, with the columns of ``schema``; empty before the first call."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema, StructField("month", StringType())])
+    return spark.read.schema(stored).parquet(path).filter("time IS NOT NULL").select(*schema.names)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
