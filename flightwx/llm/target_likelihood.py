@@ -15,7 +15,7 @@ from flightwx.llm.words import Slice, text_slices, windows
 
 BLOCK = 1 << 16  # buckets that are counted together
 BYTES = 16  # of text for each bucket, so that few words and pairs share one
-BROADCAST = 1 << 26  # buckets; ratios of more are joined
+VOCABULARY = 1 << 23  # words and pairs with a ratio of their own at most: those that make up so large a share of the corpus
 GRAMS = 1 << 23  # words and pairs that a task sums up at a time
 DOUBT = 5  # occurrences at the corpus's average that are added to each bucket's, since a rare word says little
 KEEP_FROM = -0.5  # mean log-likelihood ratio of a word or pair of words
@@ -38,8 +38,28 @@ def _summed(grams: list[np.ndarray], blocks: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(block % blocks), pa.array(block >= blocks), pa.array(total), cut((found % BLOCK).astype(np.uint16)), cut(n.astype(np.uint32))], ["block", "trusted", "total", "at", "n"])
 
 
-def _ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame | None:
-    """``block`` and the log-likelihood ratios of its buckets as 16-bit floats; None without trusted texts."""
+class Ratios:
+    """Log-likelihood ratios of frequent buckets, in their order, and the one that all rare ones share."""
+
+    def __init__(self, buckets: int, frequent: np.ndarray, ratios: np.ndarray, rare: float):
+        self.buckets, self.frequent, self.ratios, self.rare = buckets, frequent, ratios, rare
+
+    def means(self, part: Slice) -> np.ndarray:
+        """The mean ratio of each text's words and pairs; 0 without words."""
+        grams = [_grams(part.hashes[a:b], self.buckets) for a, b in zip(part.bounds, part.bounds[1:])]
+        sizes = np.array(list(map(len, grams)))
+        found = np.concatenate(grams)
+        values = np.full(len(found), self.rare)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, found), len(self.frequent) - 1)
+            own = self.frequent[at] == found
+            values[own] = self.ratios[at[own]]
+        sums = np.diff(np.concatenate(([0.0], np.cumsum(values)))[np.concatenate(([0], np.cumsum(sizes)))])
+        return sums / np.maximum(sizes, 1)
+
+
+def _ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> Ratios:
+    """How much likelier words and pairs are in trusted texts than in the corpus; all 0 without trusted texts."""
     blocks = buckets // BLOCK
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,39 +82,30 @@ def _ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame | No
     counts = stored(rows.mapInArrow(counted, "block long, trusted boolean, total long, at binary, n binary"), "counts")
     target, corpus = counts.agg(F.sum(F.when(F.col("trusted"), F.col("total"))), F.sum("total")).first()
     if not target:
-        return None
+        return Ratios(buckets, np.zeros(0, np.int64), np.zeros(0, np.float16), 0.0)
     usual = target / corpus
+    often = max(DOUBT, -(-corpus // VOCABULARY))
+
+    def ratio(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+        return np.log((target + DOUBT * usual) / (corpus + DOUBT) / usual)
 
     def compared(table: pa.Table) -> pa.Table:
-        total = np.zeros((2, BLOCK))
+        total = np.zeros((2, BLOCK), np.int64)
         for trusted, at, n in zip(*(table.column(c).to_pylist() for c in ("trusted", "at", "n"))):
             total[int(trusted), np.frombuffer(at, np.uint16)] += np.frombuffer(n, np.uint32)
-        ratios = np.log((total[1] + DOUBT * usual) / (total.sum(0) + DOUBT) / usual)
-        return pa.table({"block": table.column("block").slice(0, 1), "ratios": pa.array([ratios.astype(np.float16).tobytes()], pa.binary())})
-
-    return counts.groupBy("block").applyInArrow(compared, "block long, ratios binary")
-
-
-def _joined_ratios(texts: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
-    """``key`` and ``ratio``, the mean over the text's words and pairs, for every text with words."""
-
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column("text"), lower=False):
-                for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
-                    found, n = np.unique(_grams(part.hashes[a:b], buckets), return_counts=True)
-                    key = np.full(len(found), batch.column("key")[part.first + i].as_py(), np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(found), pa.array(n)], ["key", "bucket", "n"])
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, values in zip(batch.column("block").to_pylist(), batch.column("ratios").to_pylist()):
-                values = np.frombuffer(values, np.float16).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(block * BLOCK + np.arange(BLOCK)), pa.array(values)], ["bucket", "value"])
+        target, corpus = total[1], total.sum(0)
+        at = np.flatnonzero(corpus >= often)
+        rare = [pa.array([x[corpus < often].sum()]) for x in (target, corpus)]
+        own = [pa.array([x.tobytes()], pa.binary()) for x in (at.astype(np.uint16), ratio(target[at], corpus[at]).astype(np.float16))]
+        return pa.Table.from_arrays([table.column("block").slice(0, 1), *own, *rare], ["block", "at", "ratios", "rare_target", "rare_corpus"])
 
-    grams = texts.select("key", "text").mapInArrow(listed, "key long, bucket long, n long")
-    grams = grams.join(ratios.mapInArrow(spread, "bucket long, value double"), "bucket")
-    return grams.groupBy("key").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("ratio"))
+    known = stored(counts.groupBy("block").applyInArrow(compared, "block long, at binary, ratios binary, rare_target long, rare_corpus long"), "ratios")
+    rare = ratio(*map(np.float64, known.agg(F.sum("rare_target"), F.sum("rare_corpus")).first()))
+    frequent, ratios = [np.zeros(0, np.int64)], [np.zeros(0, np.float16)]
+    for r in known.where("octet_length(at) > 0").select("block", "at", "ratios").orderBy("block").toLocalIterator():
+        frequent.append(r.block * BLOCK + np.frombuffer(r.at, np.uint16).astype(np.int64))
+        ratios.append(np.frombuffer(r.ratios, np.float16))
+    return Ratios(buckets, np.concatenate(frequent), np.concatenate(ratios), float(rare))
 
 
 def base_counts(part: Slice) -> np.ndarray:
@@ -120,7 +131,7 @@ def base_counts(part: Slice) -> np.ndarray:
     return out
 
 
-def judge_texts(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, broadcast: int = BROADCAST) -> DataFrame:
+def judge_texts(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """``doc_id``, the base counts, ``base_failed``, ``kept`` and ``ratio`` for every row of ``docs``.
 
     Texts under 50 words, and those with over half of their words in repeated
@@ -128,35 +139,25 @@ def judge_texts(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM
     pairs of words are, on average, not much less likely in trusted texts
     (``labels.quality`` 1, without the held-out fold) than in the corpus:
     ``ratio`` is ``keep_from`` or more. Both are counted in full, in buckets
-    whose number grows with the corpus; the ratios of more than ``broadcast``
-    buckets are joined. Null texts have no words. Without labels ``ratio`` is 0.
+    whose number grows with the corpus. Words and pairs that are too rare to
+    tell are counted together and share one ratio, so at most ``VOCABULARY``
+    ratios are sent to the tasks. Null texts have no words. Without labels
+    ``ratio`` is 0.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(BLOCK, 1 << (size // BYTES).bit_length())
-    blocks = _ratios(docs, labels.where((F.col("quality") > 0) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id").distinct(), buckets)
-    joined = blocks is not None and buckets > broadcast
-    ratios = np.zeros(buckets if blocks is not None and not joined else 1, np.float16)
-    if len(ratios) > 1:
-        for r in blocks.collect():
-            ratios[r.block * BLOCK : (r.block + 1) * BLOCK] = np.frombuffer(r.ratios, np.float16)
+    trusted = labels.where((F.col("quality") > 0) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id").distinct()
+    sent = docs.sparkSession.sparkContext.broadcast(_ratios(docs, trusted, buckets))
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), lower=False):
                 n = base_counts(part)
                 failed = (n[:, 0] < 50) | (100 * n[:, 4] > 50 * n[:, 0])
-                ratio = np.array([ratios[_grams(part.hashes[a:b], len(ratios))].mean(dtype=np.float64) if b > a else 0.0 for a, b in zip(part.bounds, part.bounds[1:])], np.float64)
-                columns = [batch.column(0).slice(part.first, len(part)), *(pa.array(c) for c in n.T.copy()), pa.array(failed), pa.array(ratio)]
+                ratio = sent.value.means(part)
+                columns = [batch.column("doc_id").slice(part.first, len(part)), *(pa.array(c) for c in n.T.copy()), pa.array(failed), pa.array(~failed & (ratio >= keep_from)), pa.array(ratio)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    texts = docs.select("doc_id", "text")
-    if joined:
-        texts = stored(texts.withColumn("key", F.monotonically_increasing_id()), "texts")
-    key = "key" if joined else "doc_id"
-    names = [key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio"]
-    schema = f"{key} {texts.schema[key].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names[1:6]) + ", base_failed boolean, ratio double"
-    rows = texts.select(key, "text").mapInArrow(judged, schema)
-    if joined:
-        rows = rows.drop("ratio").join(texts.select("key", "doc_id"), "key").join(_joined_ratios(texts, blocks, buckets), "key", "left")
-    ratio = F.coalesce("ratio", F.lit(0.0))
-    return rows.select("doc_id", *names[1:7], (~F.col("base_failed") & (ratio >= keep_from)).alias("kept"), ratio.alias("ratio"))
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"]
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names[1:6]) + ", base_failed boolean, kept boolean, ratio double"
+    return docs.select("doc_id", "text").mapInArrow(judged, schema)

@@ -1,7 +1,9 @@
 """Each corpus operator on small texts made up here, odd rows included."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +15,8 @@ from flightwx.llm.packing import pack
 from flightwx.llm.quality import fit_quality, isotonic, score_quality
 from flightwx.llm.quotations import link_quotations
 from flightwx.llm.sharding import shard_documents
+from flightwx.llm import target_likelihood
+from flightwx.llm.labels import held_out
 from flightwx.llm.target_likelihood import judge_texts
 from flightwx.llm.token_lengths import token_lengths
 from flightwx.llm.tokens import default_vocabulary, encoder
@@ -114,8 +118,27 @@ def test_likelihood_does_not_fade_in_a_large_vocabulary(spark):
     docs = documents(spark, texts)
     got = {r.doc_id: r for r in judge_texts(docs, labels).collect()}
     assert all(got[k].kept == (k % 2 == 0) for k in range(400))
-    joined = {r.doc_id: r for r in judge_texts(docs, labels, broadcast=0).collect()}
-    assert joined.keys() == got.keys() and all(joined[k][:-1] == got[k][:-1] and abs(joined[k].ratio - got[k].ratio) < 1e-6 for k in got)
+
+
+def test_ratios_equal_plain_counts_of_words_and_pairs(spark, monkeypatch):
+    texts = [prose(k, 60 + k) + (" spam ham eggs" * 9 if k % 2 else " fine day") for k in range(60)]
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(60)], "doc_id long, quality int")
+    docs = documents(spark, texts, odd=False)
+    out = {r.doc_id for r in docs.where(held_out()).collect()}
+    grams = [[*w, *zip(w, w[1:])] for w in map(str.split, texts)]
+    corpus, target = Counter(), Counter()
+    for k, g in enumerate(grams):
+        corpus.update(g)
+        target.update(g if k % 2 == 0 and k not in out else [])
+    usual, doubt = target.total() / corpus.total(), target_likelihood.DOUBT
+    for vocabulary in (1 << 23, 100):  # all but the rarest have a ratio of their own; then only the commonest do
+        monkeypatch.setattr(target_likelihood, "VOCABULARY", vocabulary)
+        rare = [g for g, n in corpus.items() if n < max(doubt, corpus.total() / vocabulary)]
+        assert len(corpus) - len(rare) <= vocabulary
+        ratio = lambda t, n: math.log((t + doubt * usual) / (n + doubt) / usual)
+        own = {g: ratio(target[g], n) for g, n in corpus.items()} | dict.fromkeys(rare, ratio(sum(target[g] for g in rare), sum(corpus[g] for g in rare)))
+        for r in judge_texts(docs, labels).collect():
+            assert abs(r.ratio - sum(map(own.get, grams[r.doc_id])) / len(grams[r.doc_id])) < 0.1  # of 65,536 buckets, a few are shared
 
 
 def test_benchmark_found_with_other_numbers_and_names(spark):
