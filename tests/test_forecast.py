@@ -163,3 +163,30 @@ def test_start_hour_24_never_resolves_but_end_hour_24_is_midnight(spark):
     got = {r.icao: r.groups[0] for r in forecast.with_resolved_groups(latest).collect()}
     assert got["QABC"]["s"] is None
     assert got["QABD"]["s"] == datetime(2018, 2, 1, 21) and got["QABD"]["e"] == datetime(2018, 2, 2, 0)
+
+
+def test_coverage_grades_every_group(spark, computed):
+    _, grid, groups = computed
+    rows = [("QABC_2018_TAF.dat", i + 1, ttime, msg) for i, (ttime, msg) in enumerate(FORECASTS)]
+    ticks = forecast.forecast_grid(forecast.with_resolved_groups(forecast.latest_forecast(raw_lines(spark, rows))))
+    got = {(r.time, r.h, r.pos): (r.kind, r.grade_vis, r.grade_ceil) for r in forecast.forecast_coverage(ticks).collect()}
+    want = {}
+    for t, content in grid.items():
+        main = groups.get(content, [{}])[0]
+        for g in groups.get(content, []):
+            for h in range(6):
+                grades = (_grade(g, g[m], main[m], t, _hours(t, h)) for m in ("vis", "ceil"))
+                want[t, h, g["pos"]] = (g["kind"], *grades)
+    assert got == want
+
+
+@pytest.mark.parametrize("first", ["11:30:00", "11:33:20", "12:00:00"])
+def test_values_spread_from_hours_equal_those_of_each_tick(spark, first):
+    rows = [("QABC_2018_TAF.dat", i + 1, ttime.replace("11:30:00", first), msg) for i, (ttime, msg) in enumerate(FORECASTS)]
+    latest = forecast.latest_forecast(raw_lines(spark, rows))
+    lines = forecast.carried_forecasts(latest)
+    got = forecast.worst_case_of_carried(forecast.with_resolved_groups(lines))
+    want = forecast.worst_case_forecast(forecast.forecast_grid(forecast.with_resolved_groups(latest)))
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert want.count() > 0
