@@ -62,23 +62,13 @@ def three_state_audit(decisions: DataFrame, station_flags: DataFrame, roles: Dat
     return rows.withColumn("time_of_day", names).withColumnRenamed("time_of_day", "tod_text")
 
 
-def ifr_audit(labelled: DataFrame, criteria: DataFrame, weather: DataFrame, roles: DataFrame) -> DataFrame:
-    """IFR0 and IFR3 labels of IFR sectors beside their criteria and the first two alternates' raw reports."""
+def ifr_audit(labelled: DataFrame, weather: DataFrame, roles: DataFrame) -> DataFrame:
+    """IFR0 and IFR3 labels of IFR sectors, with the criteria they rest on, beside the first two alternates' raw reports."""
     alts = roles.filter((F.col("role") == ALTERNATE) & (F.col("pos") < 2)).groupBy("sector").agg(
         F.max(F.when(F.col("pos") == 0, F.col("icao"))).alias("alt1"),
         F.max(F.when(F.col("pos") == 1, F.col("icao"))).alias("alt2"),
     )
-    rows = (
-        labelled.filter(F.col("scenario").isin("IFR0", "IFR3"))
-        .select("scenario", "sector", "time", "label")
-        .join(
-            criteria.select(
-                "sector", "time", "ifr_limit", "t7", "alternate7", "cld_break", "cld_break_apch", "onscene_vfr", "apch_min", "night"
-            ),
-            ["sector", "time"],
-        )
-        .join(broadcast_if_small(alts), "sector")
-    )
+    rows = labelled.filter(F.col("scenario").isin("IFR0", "IFR3")).join(broadcast_if_small(alts), "sector")
     msgs = weather.select("icao", "time", "metar_msg", "taf_msg")
     for k in ("alt1", "alt2"):
         m = msgs.select(
@@ -118,7 +108,12 @@ def _sample_key(seed: int, *cols):
 
 def audit_sample_vfr(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIMES) -> DataFrame:
     """Per sector, the audit rows of ``sampled_times`` in the form all samples share."""
-    return sampled_times(audit, seed, n_times).select(
+    return vfr_review(sampled_times(audit, seed, n_times))
+
+
+def vfr_review(audit: DataFrame) -> DataFrame:
+    """Rows of ``vfr_audit`` in the form all samples share."""
+    return audit.select(
         F.lit("vfr").alias("kind"),
         "sector",
         "time",
@@ -130,7 +125,10 @@ def audit_sample_vfr(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIME
 
 
 def sampled_times(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIMES) -> DataFrame:
-    """Per sector, every audit row of up to ``n_times`` times chosen by a seeded hash.
+    """Per sector, every row of up to ``n_times`` times chosen by a seeded hash.
+
+    ``audit`` may also hold the decisions alone, so that evidence is gathered
+    for the chosen times only.
 
     The per-sector top-k runs as a window group limit, which Spark applies
     partially before the shuffle, so even a sector holding most rows sends
@@ -144,13 +142,16 @@ def sampled_times(audit: DataFrame, seed: int, n_times: int = VFR_SAMPLE_TIMES)
     return audit.join(chosen, ["sector", "time"], "left_semi")
 
 
-def audit_sample_ifr(audit: DataFrame, seed: int, n_rows: int = IFR_SAMPLE_ROWS) -> DataFrame:
-    """Per sector and scenario, up to ``n_rows`` IFR audit rows chosen by a seeded hash."""
+def sampled_rows(labelled: DataFrame, seed: int, n_rows: int = IFR_SAMPLE_ROWS) -> DataFrame:
+    """Per sector and scenario, up to ``n_rows`` labelled rows chosen by a seeded hash."""
     order = _sample_key(seed, F.col("sector"), F.col("scenario"), F.col("time"))
-    ranked = audit.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("sector", "scenario").orderBy(order, "time"))
-    )
-    return ranked.filter(F.col("_r") <= n_rows).select(
+    rank = F.row_number().over(Window.partitionBy("sector", "scenario").orderBy(order, "time"))
+    return labelled.withColumn("_r", rank).filter(F.col("_r") <= n_rows).drop("_r")
+
+
+def ifr_review(audit: DataFrame) -> DataFrame:
+    """Rows of ``ifr_audit`` in the form all samples share; the station is the first alternate."""
+    return audit.select(
         F.lit("ifr").alias("kind"),
         "sector",
         "time",

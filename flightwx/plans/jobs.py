@@ -408,9 +408,10 @@ def audit_sample(spark: SparkSession, folder: str, kind: str = "vfr", seed: int
     """A reproducible review sample per sector: 1,000 labelled times (vfr) or 500 IFR audit rows (ifr)."""
     s = _stages(spark, folder)
     if kind == "vfr":
-        return audit.audit_sample_vfr(s.vfr_audit, seed)
+        chosen = audit.sampled_times(s.sector_vfr.filter("vfr_label IS NOT NULL"), seed)
+        return audit.vfr_review(audit.vfr_audit(chosen, s.station_flags_with_measures, s.roles))
     if kind == "ifr":
-        return audit.audit_sample_ifr(s.ifr_audit, seed)
+        return audit.ifr_review(audit.ifr_audit(audit.sampled_rows(s.labelled_ifr_sectors, seed), s.weather, s.roles))
     raise ValueError(f"kind must be 'vfr' or 'ifr', not {kind!r}")
 
 

@@ -345,7 +345,11 @@ class WeatherStages:
         return audit.three_state_audit(self.sector_vfr_three_state, flags, self.roles)
 
     @cached_property
-    def ifr_audit(self) -> DataFrame:
+    def labelled_ifr_sectors(self) -> DataFrame:
+        """The criteria rows of sectors with instrument flight under the scenarios that are audited."""
         ifr_sectors = broadcast_if_small(self.sector_config.filter(F.col("ifr")).select("sector"))
-        labelled = self.labelled.join(ifr_sectors, "sector", "left_semi")
-        return audit.ifr_audit(labelled, self.ifr_criteria, self.weather, self.roles)
+        return self.labelled_under("IFR0", "IFR3").join(ifr_sectors, "sector", "left_semi")
+
+    @cached_property
+    def ifr_audit(self) -> DataFrame:
+        return audit.ifr_audit(self.labelled_ifr_sectors, self.weather, self.roles)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from flightwx.operators import audit, sectors, weather
+from flightwx.operators import audit, forecast, sectors, weather
+from flightwx.plans.stages import WeatherStages
 from flightwx.sources import config
 
 from .test_audit import _audit_rows
@@ -32,3 +33,11 @@ def test_sector_decision_plan(spark):
 def test_sample_limits_before_the_shuffle(spark):
     plan = _plan(audit.audit_sample_vfr(_audit_rows(spark), seed=3, n_times=20))
     assert "WindowGroupLimit" in plan
+
+
+def test_the_forecast_archive_is_read_once(spark, data_dir):
+    stages = WeatherStages(spark, str(data_dir / "sf0.001"))
+    assert _plan(forecast.latest_forecast(stages.tables.taf_raw)).count("FileScan parquet") == 1
+    # Everything later starts from the stored current forecasts.
+    grid = forecast.with_resolved_groups(forecast.carried_forecasts(stages.latest_forecast))
+    assert not any("taf_raw" in f for df in (grid, stages.forecast_ticks) for f in df.inputFiles())
