@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightwx.functions.text import trimmed
+from flightwx.functions.text import file_year, trimmed
 from flightwx.operators import audit, decode, forecast, losses, reports, verification, weather
 from flightwx.operators.sheets import renewed_sheets
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS, WeatherStages
@@ -532,6 +532,21 @@ def cascade_classification_run(spark: SparkSession, folder: str) -> DataFrame:
     return shares
 
 
+def report_year_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the combined report of the earlier archive years up to date with the newest year's files, and show what changed."""
+    from flightwx.plans.kept_report import KeptReport, compare_reports
+
+    t = ArchiveTables(spark, folder)
+    years = [raw.agg(F.max(file_year(F.col("file_name")))).first()[0] for raw in (t.metar_raw, t.taf_raw)]
+    newest = max((y for y in years if y is not None), default=0)
+    is_new = F.coalesce(file_year(F.col("file_name")) == newest, F.lit(False))
+    kept = KeptReport(spark, folder, run_folder(spark, "report_year_update"))
+    kept.update(0, t.metar_raw.filter(~is_new), t.taf_raw.filter(~is_new))
+    before = store.write_table(kept.report(), f"{kept.out}/before")
+    kept.update(1, t.metar_raw.filter(is_new), t.taf_raw.filter(is_new))
+    return compare_reports(before, kept.report())
+
+
 # ---- stored weather tables --------------------------------------------------------------------------
 
 

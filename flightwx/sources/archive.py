@@ -25,6 +25,10 @@ class ArchiveTables:
             self._frames[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Take ``df`` in place of the folder's table ``name``."""
+        self._frames[name] = df
+
     def spread(self, name: str) -> DataFrame:
         """Archive lines of ``name`` spread over at least the session's default parallelism.
 

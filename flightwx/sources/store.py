@@ -39,30 +39,34 @@ def read_station_table(spark: SparkSession, path: str, columns: list[str], schem
     return reader.parquet(path).select(*columns)
 
 
-def replace_months(rows: DataFrame, months: DataFrame, path: str) -> None:
-    """Make the station months listed in ``months`` (icao, month) hold exactly ``rows`` in the table at ``path``.
+def replace_parts(rows: DataFrame, parts: DataFrame, path: str, keys: tuple[str, str] = ("icao", "month")) -> None:
+    """Make the parts listed in ``parts`` hold exactly ``rows`` in the table at ``path``, partitioned by ``keys``.
 
-    Other months stay as they are, and repeating the call changes nothing. A
-    listed month without rows keeps one row without time, which
-    ``read_months`` leaves out.
+    Other parts stay as they are, and repeating the call changes nothing. A
+    listed part without rows keeps one row of NULLs, which ``read_parts``
+    leaves out.
     """
-    listed = months.select("icao", "month").distinct().join(rows, ["icao", "month"], "left")
+    listed = parts.select(*keys).distinct().join(rows, [*keys], "left")
+    order = [c for c in (*keys, "time") if c in listed.columns]
     (
-        listed.repartition("icao", "month")
-        .sortWithinPartitions("icao", "month", "time")
+        listed.repartition(*keys)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("icao", "month")
+        .partitionBy(*keys)
         .parquet(path)
     )
 
 
-def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table that ``replace_months`` keeps at ``path``, with the columns of ``schema``; empty before the first call."""
+def read_parts(spark: SparkSession, path: str, schema: StructType, filled: str = "time", keys: tuple[str, str] = ("icao", "month")) -> DataFrame:
+    """The table that ``replace_parts`` keeps at ``path``: the columns of ``schema`` and ``keys``; empty before the first call.
+
+    ``filled`` names a column that every row has.
+    """
+    stored = StructType([*schema, *(StructField(k, StringType()) for k in keys if k not in schema.names)])
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = StructType([*schema, StructField("month", StringType())])
-    return spark.read.schema(stored).parquet(path).filter("time IS NOT NULL").select(*schema.names)
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path).filter(F.col(filled).isNotNull()).select(*stored.names)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

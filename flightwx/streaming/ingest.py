@@ -17,14 +17,16 @@ from pyspark.sql.types import StructType
 
 from flightwx.functions.text import file_station
 from flightwx.operators import daylight, decode, forecast
+from flightwx.operators.weather import FORECAST_VALUES
 from flightwx.plans.stages import OBSERVATION_TABLE_COLUMNS
 from flightwx.session import is_file, path_exists, stored_once
-from flightwx.sources.store import read_months, replace_months
+from flightwx.sources.store import read_parts, replace_parts
 
 RAW_SCHEMA = "file_name string, line_no bigint, ttime string, content string"
 ORDER = "year int, seq bigint, file_name string"  # a line's place in file order
 OBSERVATION_LOG = f"icao string, time timestamp_ntz, temp int, vis int, rvr int, ceil int, base int, metar_msg string, {ORDER}"
 OBSERVATION_TABLE = "icao string, time timestamp_ntz, temp int, vis int, rvr int, ceil int, base int, time_of_day int, metar_msg string"
+FORECAST_TABLE = f"icao string, time timestamp_ntz, {', '.join(f'{c} int' for c in FORECAST_VALUES)}, taf_msg string"
 FORECAST_LOG = f"icao string, time timestamp_ntz, content string, {ORDER}"
 
 
@@ -65,7 +67,8 @@ def _store_rejects(batch: DataFrame, batch_id: int, out: str) -> None:
     reasons.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
 
 
-def _update_observations(batch: DataFrame, batch_id: int, out: str, calendar: DataFrame, stations: int) -> None:
+def update_observations(batch: DataFrame, batch_id: int, out: str, calendar: DataFrame, stations: int) -> DataFrame:
+    """Bring the observation table in ``out`` up to date with the lines of ``batch``; return the changed (icao, month)."""
     spark = batch.sparkSession
     _store_rejects(batch, batch_id, out)
     _append(decode.decode_observations(batch).select(*StructType.fromDDL(OBSERVATION_LOG).names), batch_id, out)
@@ -74,7 +77,8 @@ def _update_observations(batch: DataFrame, batch_id: int, out: str, calendar: Da
     lines = log.join(months, ["icao", "month"], "left_semi")
     latest = decode.latest_in_file_order(lines, ["icao", "time"], decode.OBSERVATION_COLUMNS[2:])
     rows = daylight.with_time_of_day(latest, calendar, station_count=stations).select(*OBSERVATION_TABLE_COLUMNS)
-    replace_months(rows.withColumn("month", _month("time")), months, f"{out}/table")
+    replace_parts(rows.withColumn("month", _month("time")), months, f"{out}/table")
+    return months
 
 
 def _months_held(lines: DataFrame) -> DataFrame:
@@ -83,8 +87,10 @@ def _months_held(lines: DataFrame) -> DataFrame:
     return lines.withColumn("month", F.explode(F.array_distinct(F.array(_month("time"), _month(last)))))
 
 
-def _update_forecasts(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Write anew the months in which any tick has another forecast than before the batch.
+def update_forecasts(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Bring the forecast table in ``out`` up to date with the lines of ``batch``; return the changed (icao, month).
+
+    Only months in which any tick has another forecast than before are written.
 
     A line changes more than its own ticks: the forecast before it ends sooner,
     or goes on longer if it was the station's last. So the issues and how long
@@ -105,7 +111,18 @@ def _update_forecasts(batch: DataFrame, batch_id: int, out: str) -> None:
     months = stored_once(spark, f"{out}/months/batch={batch_id}", lambda: _months_held(changed).select("icao", "month").distinct())
     affected = _months_held(now).join(months, ["icao", "month"], "left_semi").drop("month").distinct()
     ticks = forecast.worst_case_of_carried(forecast.with_resolved_groups(affected)).withColumn("month", _month("time"))
-    replace_months(ticks.join(months, ["icao", "month"], "left_semi"), months, f"{out}/table")
+    replace_parts(ticks.join(months, ["icao", "month"], "left_semi"), months, f"{out}/table")
+    return months
+
+
+def observation_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current observation table in ``out``, with the ``month`` that its files are kept by."""
+    return read_parts(spark, f"{out}/table", StructType.fromDDL(OBSERVATION_TABLE))
+
+
+def forecast_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current 10-minute forecast table in ``out``, with the ``month`` that its files are kept by."""
+    return read_parts(spark, f"{out}/table", StructType.fromDDL(FORECAST_TABLE))
 
 
 def _run(stream: DataFrame, out: str, update: Callable[[DataFrame, int], None]) -> None:
@@ -132,14 +149,13 @@ def ingest_observation_stream(
     """
     calendar = stored_once(spark, f"{out}/calendar", lambda: daylight.twilight_calendar(stations))
     n = stations.count()
-    _run(raw_line_stream(spark, source, pattern, max_files_per_trigger), out, lambda b, i: _update_observations(b, i, out, calendar, n))
-    return read_months(spark, f"{out}/table", StructType.fromDDL(OBSERVATION_TABLE))
+    _run(raw_line_stream(spark, source, pattern, max_files_per_trigger), out, lambda b, i: update_observations(b, i, out, calendar, n))
+    return observation_table(spark, out).drop("month")
 
 
 def ingest_forecast_stream(
     spark: SparkSession, source: str, out: str, pattern: str = "*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Ingest forecast lines arriving in ``source`` into ``out`` and return the current 10-minute forecast table."""
-    _run(raw_line_stream(spark, source, pattern, max_files_per_trigger), out, lambda b, i: _update_forecasts(b, i, out))
-    values = ", ".join(f"taf{h}h_{m} int" for h in forecast.HORIZONS for m in ("vis", "ceil", "base"))
-    return read_months(spark, f"{out}/table", StructType.fromDDL(f"icao string, time timestamp_ntz, {values}, taf_msg string"))
+    _run(raw_line_stream(spark, source, pattern, max_files_per_trigger), out, lambda b, i: update_forecasts(b, i, out))
+    return forecast_table(spark, out).drop("month")
