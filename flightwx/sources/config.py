@@ -148,8 +148,10 @@ def load_decision_tables(vfr_rules: DataFrame, ifr_rules: DataFrame, check: bool
 
     VFR rows key on the five VFR flags and night; IFR rows key on the VFR
     label, the flags their scenario uses and night. With ``check`` a key that
-    is listed twice with different labels raises ``ValueError``; the rule
-    tables are configuration-sized, so the check is one small aggregation.
+    is listed twice with different labels raises ``ValueError``; a missing label
+    differs from any other, and a repeated label is no conflict even if ``ok``
+    differs. The rule tables are configuration-sized, so the check is one small
+    aggregation.
     """
     null_int = F.lit(None).cast("int")
     null_str = F.lit(None).cast("string")
@@ -176,7 +178,7 @@ def load_decision_tables(vfr_rules: DataFrame, ifr_rules: DataFrame, check: bool
         keys = [c for c in RULE_COLUMNS if c not in ("label", "ok")]
         conflicts = (
             rules.groupBy(*keys)
-            .agg(F.count_distinct(F.struct("label", "ok")).alias("labels"))
+            .agg(F.count_distinct(F.struct("label")).alias("labels"))
             .filter(F.col("labels") > 1)
             .limit(1)
             .count()
