@@ -190,6 +190,15 @@ def test_packing_is_a_gapless_exact_round_trip(spark):
     assert len(ids) == len(texts)
 
 
+@pytest.mark.parametrize("length", [1000, 1024])
+def test_short_documents_leave_little_padding(spark, length):
+    rng = random.Random(8)
+    texts = [" a" * rng.randrange(12, 24) for _ in range(6000)]
+    rows = pack(documents(spark, texts, odd=False), length).collect()
+    assert len(rows) == len(texts) and max(r.offset + r.length for r in rows) <= length
+    assert sum(r.length for r in rows) >= 0.99 * length * len({r.sequence_id for r in rows})
+
+
 def test_cutting_stock_places_every_piece():
     sizes, counts = np.array([3, 5, 7, 11]), np.array([40, 31, 22, 9])
     plan = cutting_stock.fill(sizes, counts, 16)
