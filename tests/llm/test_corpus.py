@@ -273,6 +273,38 @@ def test_text_after_icons_and_custom_elements_stays():
     assert web_blocks.main_text(page).split("\n") == [f"{text}one", f"two {text}".strip(), f"three {text}".strip()]
 
 
+MENU = "<ul><li><a href=a>Home</a><li><a href=b>About us</a></ul>"
+STORY = "<h1>Fish in the river</h1><p>" + "word " * 80 + "</p><p>Yes.</p><p>" + "more " * 60 + "</p>"
+STORY_TEXT = "\n".join(["Fish in the river", ("word " * 80).strip(), "Yes.", ("more " * 60).strip()])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form id=page>{MENU}{STORY}<footer>Some footer text</footer></form>",
+        f"<div class='elementor-widget'>{MENU}</div><div class='elementor-widget'>{STORY}</div><div class='elementor-widget'>Call us now</div>",
+        f"<div class='widget Blog'>{STORY}<div class=comments><p>{'nice ' * 90}</p></div></div>",
+        f"{MENU}<div class='post category-social'>{STORY}</div>",
+        f"<body><nav>{MENU}{STORY}",
+        f"<body><button class=x>{MENU}{STORY}<button>Go</button>",
+        f"<body><div>{STORY}</div><article><h2>Another story</h2><p>{'tease ' * 12}</p></article>",
+        f"<article>{STORY}</article><div class=comments><p>{'blah ' * 900}</p></div>",
+        f"<div>{STORY}</div><form><p>{'consent ' * 60}</p></form>",
+        STORY.replace("</h1>", "</h1><div>Posted by admin</div>") + "<div>Copyright 2024 All rights reserved</div>",
+    ],
+)
+def test_articles_in_wrappers_and_beside_other_text(page):
+    assert web_blocks.main_text(page) == STORY_TEXT
+
+
+def test_tree_decides_by_words_and_neighbours():
+    def used(node):
+        return {node[0]} | used(node[2]) | used(node[3]) if len(node) > 1 else set()
+
+    assert {0, 1} <= used(web_blocks.article_tree()) and used(web_blocks.article_tree()) & {2, 4}
+    assert web_blocks.main_text("<div>" + "word " * 50 + "</div><div>Yes.</div><div>" + "word " * 50 + "</div><div>Call us</div>").count("\n") == 2
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [], odd=False)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
