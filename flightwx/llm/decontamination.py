@@ -5,8 +5,8 @@ becomes a placeholder of its kind. Windows of the benchmark's templates are join
 hash to every fourth window of a document's, which is enough to meet any item
 of ``WINDOW + STEP - 1`` words or more. Where enough windows of an item line up
 in a document, its placeholders must have been filled consistently: one value
-of the item stands for one value of the document throughout. Items with windows
-that are mostly placeholders are looked up by their own words as well.
+of the item stands for one value of the document throughout. All items are looked
+up by their own words as well, whatever their case.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from flightwx.llm.tables import broadcast_ids, stored
 WINDOW = 8  # words
 STEP = 4
 SHARE = 50  # % of an item's windows that must be found
+PLAIN = 5  # words other than placeholders that a short item needs to be looked up as a template
+VAGUE = 20  # letters; fewer, in under PLAIN words without a name or number, may stand in any text
 
 NUMBER, NAME, UNIT = "0", "1", "2"  # the placeholders; no digit is left in a template
 # Capitals up to the Cyrillic ones, and their small letters. lower() takes minutes for a long text with accents.
@@ -60,14 +62,15 @@ def _templates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.explode(F.array(F.transform("values", word))))
 
 
-def _windows(words: Column, size: int, step: int) -> Column:
-    """Hashes of the windows of ``size`` words that start at every ``step``-th word.
+def _windows(words: Column, size: int, whole: bool) -> Column:
+    """The windows of ``size`` words at every ``STEP``-th word, or at every word for ``whole`` items.
 
     Words are fetched one by one, since slicing would copy the whole text for every window.
     """
     last = F.size(words) - size
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
-    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(size))))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(1 if whole else STEP))).otherwise(F.array().cast("array<int>"))
+    window = lambda i: F.struct(F.lit(size).alias("width"), F.lit(whole).alias("whole"), i.alias("place"), F.xxhash64(*(F.get(words, i + k) for k in range(size))).alias("hash"))
+    return F.transform(starts, window)
 
 
 def _listed(items: DataFrame) -> DataFrame:
@@ -82,14 +85,8 @@ def _listed(items: DataFrame) -> DataFrame:
 
 def _occurrences(words: DataFrame, lists: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``n``, ``start`` and ``windows`` where enough windows of an item in ``lists`` line up in the ``words`` of a document."""
-    found = None
-    for (width, whole) in sorted(lists.select("width", F.col("n") < WINDOW + STEP - 1).distinct().collect()):
-        step = 1 if whole else STEP
-        rows = words.select("doc_id", F.posexplode(_windows(F.col("words"), width, step)).alias("nth", "hash"))
-        rows = rows.select("doc_id", F.lit(width).alias("width"), F.lit(whole).alias("whole"), (F.col("nth") * step).alias("place"), "hash")
-        found = found.union(rows) if found else rows
-    if found is None:
-        found = words.select("doc_id", F.lit(0).alias("width"), F.lit(True).alias("whole"), F.lit(0).alias("place"), F.lit(0).cast("long").alias("hash")).limit(0)
+    kinds = sorted(lists.select("width", F.col("n") < WINDOW + STEP - 1).distinct().collect()) or [(WINDOW, False)]
+    found = words.select("doc_id", F.inline(F.concat(*(_windows(F.col("words"), width, whole) for width, whole in kinds))))
     lists = lists.select("item_id", "n", "width", (F.col("n") < WINDOW + STEP - 1).alias("whole"), "at", "hash")
     hits = found.join(broadcast_ids(lists), ["hash", "width", "whole"])
     # Windows of one occurrence have the same distance from the item's.
@@ -103,20 +100,26 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Clean documents give no row. Items of fewer than ``WINDOW + STEP - 1`` words
     are looked up whole, at every word. Windows that placeholders fill by more
-    than half say nothing about a text, so items with such windows are also
-    looked up by their own words. Null and wordless texts match nothing; an item
-    or document that is repeated under one id counts once.
+    than half, and short items with fewer than ``PLAIN`` other words, say nothing
+    about a text, so these are found by their own words only. An item such as
+    "What is it?" (see ``VAGUE``) counts only where it fills a line. Null and
+    wordless texts match nothing; an item or document that is repeated under one
+    id counts once.
     """
     items = _templates(benchmark.select("item_id", F.col("text").alias("item_text"), _values(F.col("text")).alias("values")))
     items = stored(items.where("item_id IS NOT NULL AND size(words) > 0").withColumn("n", F.size("words")), "items")
-    lists = stored(_listed(items).distinct(), "windows")
-    literal = items.join(F.broadcast(lists.where("blanks > 50").select("item_id", "n").distinct()), ["item_id", "n"], "left_semi")
-    literal = literal.select("item_id", _plain(F.col("item_text")).alias("words")).withColumn("n", F.size("words"))
-    literal = stored(_listed(literal).distinct(), "literal_windows")
+    templates = stored(_listed(items).where("blanks <= 50").where((F.col("width") == WINDOW) | (F.col("width") * (100 - F.col("blanks")) >= PLAIN * 100)).distinct(), "windows")
+    told = F.exists(F.transform("words", lambda w, i: (w == NUMBER) | (w == NAME) & (i > 0)), lambda x: x)
+    literal = items.select("item_id", _plain(F.col("item_text")).alias("words"), told.alias("told")).withColumn("n", F.size("words")).where("n > 0")
+    literal = stored(literal.withColumn("vague", ~F.col("told") & (F.col("n") < PLAIN) & (F.length(F.array_join("words", "")) < VAGUE)), "literal")
 
     known = docs.where("doc_id IS NOT NULL")
-    hits = _occurrences(_templates(known.select("doc_id", _values(F.col("text")).alias("values"))), lists.where("blanks <= 50"))
-    copies = _occurrences(known.select("doc_id", F.explode(F.array(_plain(F.col("text")))).alias("words")), literal)
+    hits = _occurrences(_templates(known.select("doc_id", _values(F.col("text")).alias("values"))), templates)
+    copies = _occurrences(known.select("doc_id", F.explode(F.array(_plain(F.col("text")))).alias("words")), stored(_listed(literal).distinct(), "literal_windows"))
+    vague = literal.where("vague").select("item_id", F.col("words").alias("item")).distinct()
+    lines = known.select("doc_id", "text").join(broadcast_ids(copies.join(F.broadcast(vague), "item_id")), "doc_id")
+    lines = lines.where(F.exists(F.split("text", "\n"), lambda line: _plain(line) == F.col("item")))
+    copies = copies.join(F.broadcast(vague), "item_id", "left_anti").select("doc_id", "item_id", "windows").union(lines.select("doc_id", "item_id", "windows"))
 
     # The words behind the placeholders, side by side.
     both = docs.select("doc_id", "text").join(broadcast_ids(hits.select("doc_id").distinct()), "doc_id", "left_semi").join(broadcast_ids(hits), "doc_id")
@@ -130,7 +133,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.item, s.doc))))
     one_each = pairs - F.size(F.array_distinct(F.transform("slots", lambda s: s.item)))
     # The words at an occurrence's ends may differ, so one slot may.
-    alike = both.where(one_each <= 1).select("doc_id", "item_id", "windows").union(copies.select("doc_id", "item_id", "windows"))
+    alike = both.where(one_each <= 1).select("doc_id", "item_id", "windows").union(copies)
     return alike.groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"))
 
 

@@ -33,7 +33,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     that quotes nothing known; of several candidates with equally many lines the
     one that quoted more of the deeper levels counts, then the latest. A null text is empty. Messages without ``conv_id`` or
     ``turn`` are kept, but linked with nothing. A turn that is repeated keeps
-    its rows; each has the link of the turn.
+    its rows; each has the link of the turn. A line that starts with ``>`` but
+    quotes no earlier message, such as ``>>> print(1)``, belongs to the text.
     """
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("conv_id", "turn", _level(F.col("line")).alias("level"), F.xxhash64(_plain(F.col("line"))).alias("passage"), (_plain(F.col("line")) != "").alias("any"))
@@ -45,6 +46,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     # At the same turn quotes come first, so that none is found in its own message.
     before = Window.partitionBy("conv_id", "passage", "level").orderBy("turn", F.col("source").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     latest = both.withColumn("latest", F.max("source").over(before)).where("source IS NULL AND latest IS NOT NULL")
+    found = latest.groupBy("conv_id", "turn").agg(F.collect_set(F.xxhash64("level", "passage")).alias("found"))
     candidates = latest.select("conv_id", "turn", F.col("latest").alias("source")).distinct()
     votes = quoted.join(candidates, ["conv_id", "turn"]).join(written, ["conv_id", "source", "level", "passage"]).groupBy("conv_id", "turn", "source")
     votes = votes.agg(F.sum(F.when(F.col("level") == 1, F.col("lines"))).alias("n"), F.sum(F.when(F.col("level") > 1, F.col("lines")).otherwise(0)).alias("deeper"))
@@ -61,8 +63,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         above = joined.select("conv_id", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
 
     split = F.split(F.coalesce("text", F.lit("")), "\n")
-    own = F.trim(F.array_join(F.filter(split, lambda line: _level(line) == 0), "\n"))
-    levels = F.array_max(F.transform(split, _level))
-    rows = messages.select("conv_id", "turn", "role", own.alias("text"), levels.alias("quoted_levels"))
+    # A quote's blank lines go with it.
+    known = lambda line: F.array_contains("found", F.xxhash64(_level(line), F.xxhash64(_plain(line))))
+    quotes = lambda line: F.col("found").isNotNull() & (_level(line) > 0) & (known(line) | (_plain(line) == ""))
+    own = F.trim(F.array_join(F.filter(split, lambda line: ~quotes(line)), "\n"))
+    levels = F.array_max(F.transform(split, lambda line: F.when(quotes(line), _level(line)).otherwise(0)))
+    rows = messages.join(found, ["conv_id", "turn"], "left").select("conv_id", "turn", "role", own.alias("text"), levels.alias("quoted_levels"))
     rows = rows.join(parents, ["conv_id", "turn"], "left").join(above, ["conv_id", "turn"], "left")
     return rows.select("conv_id", "turn", "role", "text", "replies_to", F.coalesce("root", "turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"), "quoted_levels")

@@ -172,6 +172,20 @@ def test_questions_are_found_with_longer_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in find_benchmark(docs, benchmark).collect()} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)}
 
 
+def test_copies_are_found_in_any_case(spark):
+    item = "Why did Tom Berg leave Oslo early when Anna asked Tom Berg to stay and then told Maria that the last boat was late"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents(spark, [prose(k, 20 + k) + " " + t + " " + prose(k, 20) for k, t in enumerate((item, item.lower(), item.upper(), prose(9, 30)))])
+    assert {r.doc_id for r in find_benchmark(docs, benchmark).collect()} == {0, 1, 2}
+
+
+def test_common_phrases_leave_clean_texts(spark):
+    items = ["What is it?", "What is the capital of France?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["She asked what is it that you want", "Where is it now", "Oslo is the capital of Norway", "Question 1\nWhat is it?\nA boat", "so what is the capital of france then"]
+    assert {(r.doc_id, r.item_id) for r in find_benchmark(documents(spark, texts), benchmark).collect()} == {(3, 0), (4, 1)}
+
+
 def test_packing_is_a_gapless_exact_round_trip(spark):
     texts = [prose(k, 5 + 37 * k % 900) for k in range(40)] + ["", prose(3, 2000)]
     rows = pack(documents(spark, texts, odd=False), length=256).collect()
@@ -242,6 +256,14 @@ def test_quotes_link_replies(spark):
     assert got[2].text == "Fine." and got[2].quoted_levels == 2
 
 
+def test_lines_that_quote_nobody_stay(spark):
+    # Messages made up for the test.
+    turns = [(1, 0, "a", "How do I print?\nIn a shell."), (1, 1, "b", "> How do I print?\n>\nLike this:\n>>> print(1)"), (1, 2, "a", "> a prompt"), (None, 3, "a", "> How do I print?")]
+    got = {r.turn: r for r in link_quotations(spark.createDataFrame(turns + turns[1:2], "conv_id long, turn long, role string, text string")).collect()}
+    assert [got[t].text for t in range(4)] == [turns[0][3], "Like this:\n>>> print(1)", "> a prompt", "> How do I print?"]
+    assert [(got[t].replies_to, got[t].quoted_levels) for t in range(4)] == [(None, 0), (0, 1), (None, 0), (None, 0)]
+
+
 def test_repeated_lines_link_to_the_message_meant(spark):
     # Messages made up for the test.
     texts = ["Is it far?", "> Is it far?\nYes.", "Is it dear?", "> Is it dear?\nYes.", "> Yes.\nPity.", "> > Is it far?\n> Yes.\nHow far?"]
