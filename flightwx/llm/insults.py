@@ -1,8 +1,8 @@
 """Learning which words make a text toxic, from texts that are only labelled as a whole.
 
 Every sentence of a clean text is clean, while a toxic text has some sentence
-with an insult in it. Runs of four letters that appear in far more toxic than
-clean texts point at a first guess; a kernel machine is then fitted on the
+with an insult in it. Runs of four letters and beginnings of words that appear in
+far more toxic than clean texts point at a first guess; a kernel machine is then fitted on the
 guessed words against words of clean texts, picks the words again, and so on.
 """
 
@@ -67,9 +67,11 @@ _is_letter[32:] = True
 
 
 def _runs(codes: np.ndarray) -> np.ndarray:
+    """Ids of each word's runs of four letters, the first of them also as the beginning of a word; 0 where there is none."""
     c = codes.astype(np.int64)
     runs = ((c[:, :-3] * 64 + c[:, 1:-2]) * 64 + c[:, 2:-1]) * 64 + c[:, 3:]
-    return np.where(c[:, 3:] > 0, runs, 0)
+    runs = np.where(c[:, 3:] > 0, runs, 0)
+    return np.hstack([runs, np.where(runs[:, :1] > 0, runs[:, :1] + 64**4, 0)])
 
 
 def learn(codes: np.ndarray, texts: np.ndarray, toxic: np.ndarray, seed: int = 7) -> KernelMachine | None:
@@ -114,7 +116,7 @@ def learn(codes: np.ndarray, texts: np.ndarray, toxic: np.ndarray, seed: int = 7
 
 
 def _first_guess(words: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray, share: float) -> np.ndarray:
-    """For each word, the strongest evidence of any four letters in a row; 0 if they are no more toxic than others."""
+    """For each word, the strongest evidence of any of its runs; 0 if they are no more toxic than others."""
     runs = _runs(words)
     ids, at = np.unique(runs, return_inverse=True)
     at = at.reshape(runs.shape)
