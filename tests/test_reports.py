@@ -233,3 +233,15 @@ def test_observations_meet_forecasts_of_the_same_time_only(spark):
     assert [got["a"][c] for c in weather.FORECAST_VALUES] == list(range(18)) and got["a"].taf_msg == "taf"
     assert (got["a"].temp, got["a"].metar_vis, got["a"].metar_rvr, got["a"].metar_ceil, got["a"].metar_base) == (1, 2, 3, 4, 5)
     assert len(got) == 3 and all(got[k][c] is None for k in "bc" for c in (*weather.FORECAST_VALUES, "taf_msg"))
+
+
+def test_observations_meet_the_span_of_ticks_that_holds(spark):
+    t = datetime(2018, 1, 1, 0, 10)
+    names = ("temp", "vis", "rvr", "ceil", "base", "time_of_day")
+    minutes = (0, 20, 25, 30, 40)  # before the span, on its ticks, between two of them, at its end, after it
+    seen = [("QA", t + timedelta(minutes=m - 10), 1, 2, 3, 4, 5, 0, str(m)) for m in minutes]
+    seen = spark.createDataFrame(seen, f"icao string, time timestamp_ntz, {', '.join(f'{n} int' for n in names)}, metar_msg string")
+    values = ", ".join(f"{c} int" for c in weather.FORECAST_VALUES)
+    said = spark.createDataFrame([("QA", t, t + timedelta(minutes=20), *range(18), "taf")], f"icao string, time timestamp_ntz, until timestamp_ntz, {values}, taf_msg string")
+    got = {r.metar_msg: r.taf_msg for r in weather.weather_join(seen, said).collect()}
+    assert got == {"0": None, "20": "taf", "25": None, "30": "taf", "40": None}
