@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from flightwx.operators import audit, forecast, sectors, weather
+from flightwx.operators import audit, decode, forecast, sectors, weather
 from flightwx.plans.stages import WeatherStages
 from flightwx.sources import config
 
@@ -41,3 +41,16 @@ def test_the_forecast_archive_is_read_once(spark, data_dir):
     # Everything later starts from the stored current forecasts.
     grid = forecast.with_resolved_groups(forecast.carried_forecasts(stages.latest_forecast))
     assert not any("taf_raw" in f for df in (grid, stages.forecast_ticks) for f in df.inputFiles())
+
+
+def test_raw_lines_are_not_sorted_before_the_shuffle(spark):
+    # A plan is printed from its end to its start: what follows the last Exchange runs before it.
+    plan = _plan(decode.observations(spark.createDataFrame([], "file_name string, line_no bigint, ttime string, content string")))
+    assert "max_by" in plan and "Exchange" in plan
+    before = plan.rsplit("Exchange", 1)[1]
+    assert "Sort" not in before and "Aggregate" not in before
+
+
+def test_the_cascades_share_one_daylight_table(spark, data_dir):
+    plan = _plan(WeatherStages(spark, str(data_dir / "sf0.001")).flight_outcomes)
+    assert "ASIN" not in plan.upper()
