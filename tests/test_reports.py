@@ -245,3 +245,15 @@ def test_observations_meet_the_span_of_ticks_that_holds(spark):
     said = spark.createDataFrame([("QA", t, t + timedelta(minutes=20), *range(18), "taf")], f"icao string, time timestamp_ntz, until timestamp_ntz, {values}, taf_msg string")
     got = {r.metar_msg: r.taf_msg for r in weather.weather_join(seen, said).collect()}
     assert got == {"0": None, "20": "taf", "25": None, "30": "taf", "40": None}
+
+
+def test_spans_are_found_hour_by_hour_too(spark):
+    t = datetime(2018, 1, 1, 22, 0)
+    seen = [("QA", t + timedelta(minutes=m), 1, 2, 3, 4, 5, 0, str(m)) for m in range(0, 180, 5)]
+    names = ("temp", "vis", "rvr", "ceil", "base", "time_of_day")
+    seen = spark.createDataFrame(seen, f"icao string, time timestamp_ntz, {', '.join(f'{n} int' for n in names)}, metar_msg string")
+    spans = [(0, 0), (10, 50), (60, 60), (70, 90), (120, 120)]
+    said = [("QA", t + timedelta(minutes=a), t + timedelta(minutes=b), *range(18), f"{a}") for a, b in spans]
+    said = spark.createDataFrame(said, f"icao string, time timestamp_ntz, until timestamp_ntz, {', '.join(f'{c} int' for c in weather.FORECAST_VALUES)}, taf_msg string")
+    got = {int(r.metar_msg): r.taf_msg for r in weather.weather_join(seen, said, hourly=True).collect()}
+    assert got == {m: next((str(a) for a, b in spans if a <= m <= b and m % 10 == 0), None) for m in range(0, 180, 5)}
