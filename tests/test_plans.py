@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
-from flightwx.operators import audit, decode, forecast, sectors, weather
+from pyspark.sql import functions as F
+
+from flightwx.functions.solar import altitude_deg
+from flightwx.operators import audit, daylight, decode, forecast, sectors, weather
 from flightwx.plans.stages import WeatherStages
 from flightwx.sources import config
 
@@ -51,6 +55,32 @@ def test_raw_lines_are_not_sorted_before_the_shuffle(spark):
     assert "Sort" not in before and "Aggregate" not in before
 
 
+def test_decisions_read_a_table_without_messages(spark, data_dir):
+    stages = WeatherStages(spark, str(data_dir / "sf0.001"))
+    for df in (stages.station_flags, stages.station_alternate_flags, stages.pairs, stages.alternate_weather):
+        stored = {os.path.dirname(f) for f in df.inputFiles() if "/stages/" in f}
+        assert stored and not any({"metar_msg", "taf_msg"} & set(spark.read.parquet(f).columns) for f in stored)
+
+
+def test_groups_are_sent_to_python_once_a_line(spark, data_dir):
+    stages = WeatherStages(spark, str(data_dir / "sf0.001"))
+    lines = forecast.with_resolved_groups(forecast.carried_forecasts(stages.latest_forecast))
+    assert "Generate" not in _plan(forecast.worst_case_spans(lines))
+
+
+def test_the_lines_of_a_day_are_dealt_together(spark):
+    # So a sector's stations meet before the next shuffle.
+    plan = _plan(decode.observations(spark.createDataFrame([], "file_name string, line_no bigint, ttime string, content string")))
+    assert "hashpartitioning(_day#" in plan
+
+
 def test_the_cascades_share_one_daylight_table(spark, data_dir):
     plan = _plan(WeatherStages(spark, str(data_dir / "sf0.001")).flight_outcomes)
     assert "ASIN" not in plan.upper()
+
+
+def test_the_sun_is_written_out_once_for_all_moments(spark):
+    seen = spark.createDataFrame([], "icao string, time timestamp_ntz")
+    places = spark.createDataFrame([("QA", 61.0, 25.0)], "icao string, lat double, lon double")
+    once = _plan(places.select(altitude_deg(F.lit(1.0) + F.col("lat"), F.col("lat"), F.col("lon")))).upper().count("ASIN")
+    assert 0 < _plan(daylight.with_solar_time_of_day(seen, places)).upper().count("ASIN") <= once
