@@ -81,12 +81,18 @@ def update_observations(batch: DataFrame, batch_id: int, out: str, calendar: Dat
     return months
 
 
-def _months_held(lines: DataFrame) -> DataFrame:
+def months_held(lines: DataFrame) -> DataFrame:
     """Each line of ``carried_forecasts`` once for every month that it has ticks in."""
     last = F.timestamp_add("MINUTE", F.col("n") * forecast.GRID_STEP_MINUTES, F.col("time"))
     return lines.withColumn("month", F.explode(F.array_distinct(F.array(_month("time"), _month(last)))))
 
 
+def forecast_months_changed(now: DataFrame, before: DataFrame) -> DataFrame:
+    """The (icao, month) in which ``carried_forecasts`` hold for any tick otherwise than before."""
+    changed = now.exceptAll(before).union(before.exceptAll(now))
+    return months_held(changed).select("icao", "month").distinct()
+
+
 def update_forecasts(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     """Bring the forecast table in ``out`` up to date with the lines of ``batch``; return the changed (icao, month).
 
@@ -107,9 +113,8 @@ def update_forecasts(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
         return forecast.carried_forecasts(decode.latest_in_file_order(known, ["icao", "time"], ["content"]))
 
     now, before = held(log), held(log.filter(F.col("batch") < batch_id))
-    changed = now.exceptAll(before).union(before.exceptAll(now))
-    months = stored_once(spark, f"{out}/months/batch={batch_id}", lambda: _months_held(changed).select("icao", "month").distinct())
-    affected = _months_held(now).join(months, ["icao", "month"], "left_semi").drop("month").distinct()
+    months = stored_once(spark, f"{out}/months/batch={batch_id}", lambda: forecast_months_changed(now, before))
+    affected = months_held(now).join(months, ["icao", "month"], "left_semi").drop("month").distinct()
     ticks = forecast.worst_case_of_carried(forecast.with_resolved_groups(affected)).withColumn("month", _month("time"))
     replace_parts(ticks.join(months, ["icao", "month"], "left_semi"), months, f"{out}/table")
     return months
