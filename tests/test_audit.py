@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from flightwx.operators import audit
+from flightwx.sources.store import write_sector_table
 
 
 def _audit_rows(spark):
@@ -37,6 +38,14 @@ def test_vfr_sample_is_repeatable_and_bounded(spark):
     assert len(first) == 2 * (50 + 7)
 
 
+def test_stored_audit_rows_have_a_file_for_each_sector_not_for_each_task(spark, tmp_path):
+    rows = _audit_rows(spark).repartition(5)
+    kept = write_sector_table(rows, str(tmp_path / "audit"))
+    assert len(list((tmp_path / "audit").glob("sector=*/*.parquet"))) == 2
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def _decisions(spark, n):
     start = datetime(2018, 1, 1)
     rows = [(s, start + timedelta(hours=k), None if k % 5 == 4 else "DAY_HEMS_VFR", k % 2 == 0, *[k % 3 == 0] * 5) for s in ("H1_1", "H1_2") for k in range(n)]

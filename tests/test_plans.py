@@ -37,6 +37,7 @@ def test_sector_decision_plan(spark):
 def test_sample_limits_before_the_shuffle(spark):
     plan = _plan(audit.audit_sample_vfr(_audit_rows(spark), seed=3, n_times=20))
     assert "WindowGroupLimit" in plan
+    assert "Join" not in plan  # the rows with their messages are read once
 
 
 def test_the_forecast_archive_is_read_once(spark, data_dir):
