@@ -40,6 +40,12 @@ def test_sample_limits_before_the_shuffle(spark):
     assert "Join" not in plan  # the rows with their messages are read once
 
 
+def test_the_twilight_calendar_writes_the_sun_out_once_a_step(spark):
+    places = spark.createDataFrame([("QA", 61.0, 25.0)], "icao string, lat double, lon double")
+    once = _plan(places.select(altitude_deg(F.lit(1.0) + F.col("lat"), F.col("lat"), F.col("lon")))).upper().count("ASIN")
+    assert 0 < _plan(daylight.twilight_calendar(places)).upper().count("ASIN") <= once * (len(daylight.STEPS_MINUTES) + 1)
+
+
 def test_the_forecast_archive_is_read_once(spark, data_dir):
     stages = WeatherStages(spark, str(data_dir / "sf0.001"))
     assert _plan(forecast.latest_forecast(stages.tables.taf_raw)).count("FileScan parquet") == 1
