@@ -40,6 +40,12 @@ def test_sample_limits_before_the_shuffle(spark):
     assert "Join" not in plan  # the rows with their messages are read once
 
 
+def test_audit_evidence_is_taken_from_observations_alone(spark, data_dir):
+    stages = WeatherStages(spark, str(data_dir / "sf0.001"))
+    stored = {os.path.dirname(f) for f in stages.station_flags_with_measures.inputFiles()}
+    assert stored and not any("taf_msg" in spark.read.parquet(f).columns for f in stored)
+
+
 def test_the_twilight_calendar_writes_the_sun_out_once_a_step(spark):
     places = spark.createDataFrame([("QA", 61.0, 25.0)], "icao string, lat double, lon double")
     once = _plan(places.select(altitude_deg(F.lit(1.0) + F.col("lat"), F.col("lat"), F.col("lon")))).upper().count("ASIN")
