@@ -71,6 +71,25 @@ def test_station_that_misses_a_minimum_alone(spark):
     }
 
 
+def test_a_long_route_is_counted_whole_and_no_list_is_kept_for_a_time(spark):
+    names = [f"QA{k:02d}" for k in range(33)]
+    roles = spark.createDataFrame([("S", "route", k, s, len(names)) for k, s in enumerate(names)], ROLES)
+    # At each time one station misses the night minimum alone; the last one always misses the day minima.
+    rows = [(s, at(t), s != names[-1], False, False, k != t) for t in range(len(names)) for k, s in enumerate(names)]
+    flags = spark.createDataFrame(
+        rows, "icao string, time timestamp_ntz, vfr_3000 boolean, vfr_2000 boolean, vfr_500 boolean, vfr_night boolean"
+    )
+    found = losses.limiting_stations(flags, roles)
+    n = len(names)
+    for r in found.collect():
+        day = n if r.icao == names[-1] else 0
+        assert (r.n, r.failed, r.alone) == ((n, 1, 1) if r.minimum == "vfr_night" else (n, day, day))
+        assert r.alone_share == r.alone / n
+    assert found.count() == 4 * n
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "SortAggregate" not in plan
+
+
 def test_forecast_is_held_against_the_worst_weather_of_the_flight(spark):
     good, bad, taf = (9999, 2001, 9999, 9999), (500, 2001, 100, 100), (9999, 9999, 9999)
     # Good at both ends of a two-hour flight over midnight, bad in between; nothing one hour after the start.
