@@ -97,3 +97,8 @@ def test_the_sun_is_written_out_once_for_all_moments(spark):
     places = spark.createDataFrame([("QA", 61.0, 25.0)], "icao string, lat double, lon double")
     once = _plan(places.select(altitude_deg(F.lit(1.0) + F.col("lat"), F.col("lat"), F.col("lon")))).upper().count("ASIN")
     assert 0 < _plan(daylight.with_solar_time_of_day(seen, places)).upper().count("ASIN") <= once
+
+
+def test_an_alternates_answers_take_one_number_for_each_sector_and_time(spark, data_dir):
+    plan = _plan(WeatherStages(spark, str(data_dir / "sf0.001")).sector_alternates)
+    assert "partial_bit_or" in plan and "bool_or" not in plan and "count_if" not in plan
