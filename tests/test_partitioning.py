@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from flightwx.plans.stages import WeatherStages
+from flightwx.session import dealt
 
 
 def test_vfr_report_is_partitioning_independent(spark, data_dir):
@@ -18,3 +19,9 @@ def test_vfr_report_is_partitioning_independent(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
     assert len(results[0]) > 0
+
+
+def test_a_larger_table_gives_more_tasks_not_larger_ones(spark):
+    for rows in (100, 1000):
+        tasks = dealt(spark.range(rows), 5, "id").rdd.getNumPartitions()
+        assert rows / tasks <= 5

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from flightwx.functions.solar import altitude_deg
 from flightwx.operators import audit, daylight, decode, forecast, sectors, weather
+from flightwx.plans import jobs
 from flightwx.plans.stages import WeatherStages
 from flightwx.sources import config
 
@@ -102,3 +104,9 @@ def test_the_sun_is_written_out_once_for_all_moments(spark):
 def test_an_alternates_answers_take_one_number_for_each_sector_and_time(spark, data_dir):
     plan = _plan(WeatherStages(spark, str(data_dir / "sf0.001")).sector_alternates)
     assert "partial_bit_or" in plan and "bool_or" not in plan and "count_if" not in plan
+
+
+def test_spells_deal_rows_before_they_are_repeated_for_each_scenario(spark, data_dir):
+    plan = _plan(jobs.grounded_spells(spark, str(data_dir / "sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
+    assert not re.search(r"hashpartitioning\([^)]*_day", plan)
