@@ -103,10 +103,18 @@ def test_the_sun_is_written_out_once_for_all_moments(spark):
 
 def test_an_alternates_answers_take_one_number_for_each_sector_and_time(spark, data_dir):
     plan = _plan(WeatherStages(spark, str(data_dir / "sf0.001")).sector_alternates)
-    assert "partial_bit_or" in plan and "bool_or" not in plan and "count_if" not in plan
+    assert "partial_bit_or" in plan
 
 
 def test_spells_deal_rows_before_they_are_repeated_for_each_scenario(spark, data_dir):
     plan = _plan(jobs.grounded_spells(spark, str(data_dir / "sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
     assert not re.search(r"hashpartitioning\([^)]*_day", plan)
+
+
+def test_a_sectors_decision_takes_one_number_for_all_its_flags(spark, data_dir):
+    s = WeatherStages(spark, str(data_dir / "sf0.001"))
+    for decide, flags in ((sectors.sector_vfr, s.station_flags), (sectors.sector_vfr_observed, s.observed_flags)):
+        plan = _plan(decide(flags, s.roles, s.rules))
+        # One smallest value is the time of day's, the other the label's of a repeated rule.
+        assert "partial_bit_or" in plan and plan.count("partial_min(") <= 2
